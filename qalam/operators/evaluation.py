@@ -193,8 +193,8 @@ def threshold_metrics(preds: DataFrame, group_cols: list[str], thresholds: list[
     """
     lab1 = F.col(label_col) == 1
     lab0 = F.col(label_col) == 0
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(lab1.cast("long")).alias("P"),
-            F.sum(lab0.cast("long")).alias("N")]
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.sum(lab1.cast("long")).alias("n_pos"),
+            F.sum(lab0.cast("long")).alias("n_neg")]
     for i, t in enumerate(thresholds):
         hit = F.col(score_col) > F.lit(t)
         aggs += [F.sum(((hit & lab1) | (~hit & lab0)).cast("long")).alias(f"ok{i}"),
@@ -202,9 +202,9 @@ def threshold_metrics(preds: DataFrame, group_cols: list[str], thresholds: list[
                  F.sum((hit & lab0).cast("long")).alias(f"fp{i}")]
     wide = preds.groupBy(*group_cols).agg(*aggs)
     per_t = F.array(*[F.struct(F.lit(float(t)).alias("threshold"),
-                               (F.col(f"ok{i}") / F.col("n")).alias("accuracy"),
-                               F.try_divide(F.col(f"tp{i}"), F.col("P")).alias("tpr"),
-                               F.try_divide(F.col(f"fp{i}"), F.col("N")).alias("fpr"))
+                               (F.col(f"ok{i}") / F.col("n_rows")).alias("accuracy"),
+                               F.try_divide(F.col(f"tp{i}"), F.col("n_pos")).alias("tpr"),
+                               F.try_divide(F.col(f"fp{i}"), F.col("n_neg")).alias("fpr"))
                       for i, t in enumerate(thresholds)])
     out = wide.select(*group_cols, F.explode(per_t).alias("__t"))
     return out.select(*group_cols, *[F.col(f"__t.{c}").cast("double").alias(c)
