@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 
@@ -21,6 +22,8 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if isinstance(v, decimal.Decimal):
         v = float(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, digits)
     if isinstance(v, (list, tuple)):
