@@ -149,13 +149,22 @@ class Workspace:
         return self.spark.read.parquet(self._feature_path)
 
     def fitted(self, name: str, overrides: dict | None = None):
-        """(model, fit seconds) of a classifier fitted on the training rows of the feature table."""
+        """(model, fit seconds) of a classifier fitted on the training rows of the feature table.
+
+        The fitted model is saved under the workspace and loaded back: the
+        stored copy outlives the application, and the loaded model carries
+        no training summary (which holds the session and cannot be shipped
+        to tasks with the model).
+        """
         key = name if not overrides else f"{name}:{sorted(overrides.items())}"
         with self.lock:
             if key not in self._models:
                 estimator = mo.make_classifier(name, overrides)
                 train = self.feature_table().where(F.col("set") == "train")
-                self._models[key] = mo.fit_timed(estimator, train)
+                model, seconds = mo.fit_timed(estimator, train)
+                path = f"{self.root}/models/{name}" + (f"-{len(self._models)}" if overrides else "")
+                model.write().overwrite().save(path)
+                self._models[key] = (type(model).load(path), seconds)
         return self._models[key]
 
     def scores(self, name: str, eval_set: str) -> DataFrame:
@@ -178,11 +187,6 @@ class Workspace:
                 self._detector_path = path
         return self._detector_path
 
-    def save_model(self, name: str, model) -> str:
-        path = f"{self.root}/models/{name}"
-        model.write().overwrite().save(path)
-        return path
-
 
 _WORKSPACES: dict[tuple[str, str], Workspace] = {}
 _WS_LOCK = threading.Lock()
@@ -213,7 +217,6 @@ def _train_and_score(spark: SparkSession, base_dir: str, name: str,
                      overrides: dict | None = None) -> DataFrame:
     ws = workspace(spark, base_dir)
     model, _ = ws.fitted(name, overrides)
-    ws.save_model(name if not overrides else f"{name}-custom", model)
     rows = ws.feature_table().where(F.col("set") == "validation")
     return mo.scored(model, name, rows, ["row_id", "label"])
 
