@@ -10,9 +10,13 @@ so the running sums are taken in three steps that each stay bounded:
 
 1. rows are counted per (group, distinct score) -- map-side partial
    aggregation collapses repeated scores;
-2. distinct scores are cut into at most ``buckets`` ranges by approximate
-   quantiles, so each window partition (group, range) holds a slice of the
-   scores;
+2. distinct scores are cut into ranges by approximate quantiles, so each
+   window partition (group, range) holds a slice of the scores.  Unless a
+   caller fixes the number of ranges, it grows with the number of distinct
+   scores (about ``SCORES_PER_RANGE`` each, between ``DEFAULT_BUCKETS`` and
+   ``MAX_BUCKETS`` ranges).  One aggregate pass returns both the number of
+   distinct scores and the ``DEFAULT_BUCKETS`` cuts; only a table with more
+   distinct scores than those ranges hold takes a second, finer pass;
 3. per-range totals (at most ``buckets`` rows per group) give each range the
    counts of all ranges above it, which are added to the running sums inside
    the range.
@@ -24,7 +28,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Fewest and most score ranges of an exact ROC, and the distinct scores one range aims at.
 DEFAULT_BUCKETS = 256
+MAX_BUCKETS = 10_000
+SCORES_PER_RANGE = 1_000_000
 
 
 def _is(c: str, value: int):
@@ -80,20 +87,36 @@ def classification_metrics(preds: DataFrame, group_cols: list[str], label_col: s
                       weighted.cast("double").alias("f1_score"))
 
 
-def _score_cuts(counts: DataFrame, score_col: str, buckets: int) -> list[float]:
-    """Increasing cut points that split the distinct scores into about ``buckets`` ranges."""
-    if buckets <= 1:
+def _quantiles(counts: DataFrame, score_col: str, ranges: int):
+    """(rows of ``counts``, cut points of ``ranges`` equal-count score ranges) in one pass."""
+    probs = [i / ranges for i in range(1, ranges)]
+    row = counts.agg(F.count(F.lit(1)).alias("n"),
+                     F.percentile_approx(score_col, probs, 4 * ranges).alias("cuts")).first()
+    return row["n"], list(row["cuts"] or [])
+
+
+def _score_cuts(counts: DataFrame, score_col: str, buckets: int | None) -> list[float]:
+    """Increasing cut points that split the distinct scores into ranges.
+
+    With ``buckets`` set, about that many ranges; with None, about one range
+    per ``SCORES_PER_RANGE`` distinct scores, within the fixed bounds.
+    """
+    if buckets is not None and buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.approxQuantile(score_col, probs, 1.0 / (4 * buckets))
+    n, cuts = _quantiles(counts, score_col, buckets or DEFAULT_BUCKETS)
+    if buckets is None:
+        ranges = min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-n // SCORES_PER_RANGE)))
+        if ranges > DEFAULT_BUCKETS:
+            _, cuts = _quantiles(counts, score_col, ranges)
     return sorted({c for c in cuts if c is not None})
 
 
 def bucketed_score_counts(preds: DataFrame, group_cols: list[str], label_col: str = "label",
-                          score_col: str = "score", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          score_col: str = "score", buckets: int | None = None) -> DataFrame:
     """(group, score) rows with pos / neg counts and the score range index ``bucket``.
 
-    Higher scores fall in higher ranges.
+    Higher scores fall in higher ranges.  With ``buckets`` None the number of
+    ranges follows the number of distinct (group, score) rows.
     """
     counts = preds.groupBy(*group_cols, F.col(score_col).cast("double").alias("score")).agg(
         F.sum(_is(label_col, 1)).alias("pos"), F.sum(_is(label_col, 0)).alias("neg"))
@@ -103,7 +126,7 @@ def bucketed_score_counts(preds: DataFrame, group_cols: list[str], label_col: st
 
 
 def roc_points(preds: DataFrame, group_cols: list[str], label_col: str = "label",
-               score_col: str = "score", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               score_col: str = "score", buckets: int | None = None) -> DataFrame:
     """One row per group and distinct score, from the highest score down.
 
     Columns: group..., point (1, 2, ... in descending score order), score,
@@ -134,7 +157,7 @@ def roc_points(preds: DataFrame, group_cols: list[str], label_col: str = "label"
 
 
 def roc_curve(preds: DataFrame, group_cols: list[str], label_col: str = "label",
-              score_col: str = "score", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              score_col: str = "score", buckets: int | None = None) -> DataFrame:
     """ROC points per group: point 0 at the origin with a null threshold, then one per distinct score.
 
     tpr = positives scoring >= threshold / P and fpr likewise over N; a rate
@@ -154,7 +177,7 @@ def roc_curve(preds: DataFrame, group_cols: list[str], label_col: str = "label",
 
 
 def exact_auc(preds: DataFrame, group_cols: list[str], label_col: str = "label",
-              score_col: str = "score", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              score_col: str = "score", buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked correctly, ties half.
 
     Equal to the trapezoid area under ``roc_curve``; null when a class is absent.
