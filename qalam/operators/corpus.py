@@ -26,9 +26,16 @@ def dedup_exact(df: DataFrame, text_col: str = "abstract_text", id_col: str = "r
     on the map side: a text repeated on many rows (a stock sentence that makes
     up a large share of the corpus) collapses to one row per input partition
     before the shuffle, so no reducer receives the hot key's rows.
+
+    A struct minimum is a sort-based aggregate.  A 64-bit hash of the text
+    leads the grouping key so the sort compares almost-unique 8-byte
+    prefixes; texts that open with the same words would otherwise tie on
+    the string prefix and fall back to full string comparisons.  The text
+    itself stays in the key, so equal hashes of different texts stay apart.
     """
     others = [c for c in df.columns if c not in (text_col, id_col)]
-    kept = df.groupBy(text_col).agg(F.min(F.struct(id_col, *others)).alias("__kept"))
+    kept = df.groupBy(F.xxhash64(text_col).alias("__text_hash"), text_col).agg(
+        F.min(F.struct(id_col, *others)).alias("__kept"))
     return kept.select(*[F.col(f"__kept.{c}").alias(c) if c != text_col else F.col(text_col)
                          for c in df.columns])
 
