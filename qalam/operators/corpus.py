@@ -14,6 +14,22 @@ from qalam.functions.stopwords import remove_stop_words
 from qalam.sources.tables import GENERATORS
 
 
+def spread_for_python(df: DataFrame, key_col: str = "row_id") -> DataFrame:
+    """Hash-spread rows over at least one partition per core before per-row Python work.
+
+    A scan makes one task per file split, so a table stored as a single
+    Parquet row group is read by one task, and a Python stage on top of it
+    would use one core.  With fewer input partitions than the default
+    parallelism, rows are hash-partitioned by ``key_col`` into that many; a
+    large table already has more splits than cores and passes through with
+    no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key_col)
+
+
 def filter_nonblank(df: DataFrame, text_col: str = "abstract_text") -> DataFrame:
     """Drop rows whose text is null or empty after trimming U+0020 spaces."""
     return df.where(~tx.is_blank(text_col))

@@ -40,7 +40,7 @@ HASHED_TERM_COUNTS_SQL = None  # DuckDB has no standard MurmurHash3; tested agai
 
 def hashed_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per corpus row, occurrences of its clean (unstemmed) words per hashed bucket."""
-    corpus = tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text")
+    corpus = co.spread_for_python(tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text"))
     words = co.with_clean_words(corpus, tables.stopwords(spark, base_dir), out_col="words",
                                 key_cols=["row_id"])
     counted = words.select("row_id", F.inline(hx.bucket_counts("words")))
@@ -326,7 +326,8 @@ BATCH_SCORE_ROWS_SQL = f"SELECT row_id, label FROM corpus_rows WHERE NOT {q.blan
 def batch_score_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every non-blank corpus row with the saved detector and write the scores as Parquet."""
     detector = PipelineModel.load(workspace(spark, base_dir).detector_path())
-    corpus = co.filter_nonblank(tables.corpus_rows(spark, base_dir).select("row_id", "label", "abstract_text"))
+    corpus = co.spread_for_python(co.filter_nonblank(
+        tables.corpus_rows(spark, base_dir).select("row_id", "label", "abstract_text")))
     out = mo.scored(detector, "GBT", corpus, ["row_id", "label"])
     path = fresh_dir(spark, "batch_scores")
     written = files.write_parquet(out, path)

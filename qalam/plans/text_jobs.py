@@ -58,7 +58,7 @@ def stem_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Columns: row_id, text_nostop (the words before stemming), text_stem.
     """
-    corpus = tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text")
+    corpus = co.spread_for_python(tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text"))
     kept = co.with_clean_words(corpus, tables.stopwords(spark, base_dir), out_col="kept",
                                key_cols=["row_id"])
     nostop = kept.select("row_id", F.array_join("kept", " ").alias("text_nostop"))
@@ -70,7 +70,7 @@ def preprocess_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Columns: row_id, label, abstract_text, abstract_text_clean.
     """
-    corpus = tables.corpus_rows(spark, base_dir).select("row_id", "label", "abstract_text")
+    corpus = co.spread_for_python(tables.corpus_rows(spark, base_dir).select("row_id", "label", "abstract_text"))
     return co.with_preprocessed(corpus, tables.stopwords(spark, base_dir), key_cols=["row_id"])
 
 
