@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import logging
 import threading
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDFModel
@@ -90,6 +92,7 @@ class Workspace:
         self._feature_path: str | None = None
         self._feature_model: PipelineModel | None = None
         self._models: dict[str, tuple[object, float]] = {}
+        self._fit_locks: dict[str, threading.Lock] = {}
         self._detector_path: str | None = None
         self.dropped_rows: int | None = None
 
@@ -158,11 +161,13 @@ class Workspace:
         """
         key = name if not overrides else f"{name}:{sorted(overrides.items())}"
         with self.lock:
+            slot = self._fit_locks.setdefault(key, threading.Lock())
+        with slot:
             if key not in self._models:
                 estimator = mo.make_classifier(name, overrides)
                 train = self.feature_table().where(F.col("set") == "train")
                 model, seconds = mo.fit_timed(estimator, train)
-                path = f"{self.root}/models/{name}" + (f"-{len(self._models)}" if overrides else "")
+                path = f"{self.root}/models/{name}" + (f"-{uuid.uuid4().hex}" if overrides else "")
                 model.write().overwrite().save(path)
                 self._models[key] = (type(model).load(path), seconds)
         return self._models[key]
@@ -253,9 +258,26 @@ def train_by_name(spark: SparkSession, base_dir: str, name: str = "RandomForest"
     return _train_and_score(spark, base_dir, name, overrides)
 
 
+def fit_all(ws: Workspace, names=mo.MODEL_NAMES, parallelism: int = len(mo.MODEL_NAMES)) -> None:
+    """Fit several classifiers at once, as ``CrossValidator``'s ``parallelism`` does.
+
+    Each iteration of an iterative fit is a short job; several fits
+    submitted from separate threads keep the executors busy between each
+    other's iterations.  A fit time is then the wall time of that fit while
+    the others run.
+    """
+    ws.feature_table()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(ws.fitted, names))
+
+
 def train_compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each classifier's validation accuracy, weighted F1, exact AUC and fit seconds."""
+    """Each classifier's validation accuracy, weighted F1, exact AUC and fit seconds.
+
+    The four classifiers are fitted concurrently (see ``fit_all``).
+    """
     ws = workspace(spark, base_dir)
+    fit_all(ws)
     parts = []
     for name in mo.MODEL_NAMES:
         _, seconds = ws.fitted(name)
@@ -281,12 +303,14 @@ def _all_scores(ws: Workspace, names, eval_set: str) -> DataFrame:
 def evaluate_on_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each fitted classifier on the test documents: rows, accuracy, weighted F1, exact AUC."""
     ws = workspace(spark, base_dir)
+    fit_all(ws)
     return scored_metrics(_all_scores(ws, mo.MODEL_NAMES, "test"), ["model"])
 
 
 def model_roc_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact ROC curves of logistic regression and GBT on the test documents."""
     ws = workspace(spark, base_dir)
+    fit_all(ws, ["LogisticRegression", "GBT"])
     return ev.roc_curve(_all_scores(ws, ["LogisticRegression", "GBT"], "test"), ["model"])
 
 
