@@ -46,10 +46,15 @@ def duplicate_count(df: DataFrame, text_col: str = "abstract_text") -> DataFrame
 
 def length_stats(df: DataFrame, group_col: str = "label", text_col: str = "abstract_text") -> DataFrame:
     """Per group, over non-null texts: mean, sample std, min, max code points and mean pieces."""
-    chars = F.char_length(text_col)
-    pieces = tx.whitespace_pieces(text_col)
-    return (df.where(F.col(text_col).isNotNull())
-            .groupBy(group_col)
+    sized = df.where(F.col(text_col).isNotNull()).select(
+        group_col, F.char_length(text_col).alias("chars"), tx.whitespace_pieces(text_col).alias("pieces"))
+    return length_summary(sized, group_col, "chars", "pieces")
+
+
+def length_summary(df: DataFrame, group_col: str, chars_col: str, pieces_col: str) -> DataFrame:
+    """Per group: mean, sample std, min, max of ``chars_col`` and mean of ``pieces_col``."""
+    chars, pieces = F.col(chars_col), F.col(pieces_col)
+    return (df.groupBy(group_col)
             .agg(F.round(F.avg(chars), 2).alias("avg_chars"),
                  F.round(F.stddev_samp(chars), 2).alias("std_chars"),
                  F.min(chars).cast("int").alias("min_chars"),

@@ -54,6 +54,11 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     first = corpus.agg(F.count(F.lit(1)).alias("raw"),
                        F.count_if(~tx.is_blank("abstract_text")).alias("nonblank"))
     docs = co.with_split(co.documents(corpus.select("row_id", "parent_id", "abstract_text")))
+    return stage_table(first, docs)
+
+
+def stage_table(first: DataFrame, docs: DataFrame) -> DataFrame:
+    """(stage, rows) from a one-row (raw, nonblank) count and the documents with their ``set``."""
     per_set = docs.agg(F.count(F.lit(1)).alias("deduplicated"),
                        *[F.count_if(F.col("set") == s).alias(s) for s in ("train", "validation", "test")])
     stages = ["raw", "nonblank", "deduplicated", "train", "validation", "test"]

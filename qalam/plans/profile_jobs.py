@@ -41,14 +41,22 @@ FROM corpus_rows WHERE abstract_text IS NOT NULL GROUP BY label"""
 
 def label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per label, named Human (1) or AI (0)."""
-    counts = pr.count_by(tables.corpus_rows(spark, base_dir).select("label"), "label")
+    return label_counts_of(tables.corpus_rows(spark, base_dir))
+
+
+def label_counts_of(corpus: DataFrame) -> DataFrame:
+    counts = pr.count_by(corpus.select("label"), "label")
     name = F.when(F.col("label") == 1, F.lit("Human")).when(F.col("label") == 0, F.lit("AI"))
     return counts.select("label", name.alias("class_name"), "rows")
 
 
 def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per label and generator with their percentage of all rows, in key order."""
-    counts = pr.count_by(tables.corpus_rows(spark, base_dir), "label", "generated_by")
+    return class_distribution_of(tables.corpus_rows(spark, base_dir))
+
+
+def class_distribution_of(corpus: DataFrame) -> DataFrame:
+    counts = pr.count_by(corpus.select("label", "generated_by"), "label", "generated_by")
     shares = pr.with_share_of_total(counts, "rows", "percentage")
     position = F.row_number().over(Window.orderBy("label", "generated_by")).cast("int")
     return shares.select("label", "generated_by", "rows", "percentage", position.alias("position"))
@@ -56,7 +64,11 @@ def class_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per source split."""
-    return pr.count_by(tables.corpus_rows(spark, base_dir).select("source_split"), "source_split")
+    return source_distribution_of(tables.corpus_rows(spark, base_dir))
+
+
+def source_distribution_of(corpus: DataFrame) -> DataFrame:
+    return pr.count_by(corpus.select("source_split"), "source_split")
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,7 +190,11 @@ def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vocabulary_hapax(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vocabulary size, words seen once, and their percentage of the vocabulary."""
-    freq = word_frequencies(spark, base_dir)
+    return vocabulary_of(word_frequencies(spark, base_dir))
+
+
+def vocabulary_of(freq: DataFrame) -> DataFrame:
+    """Vocabulary, hapax and hapax percentage from (word, count) rows."""
     out = freq.agg(F.count(F.lit(1)).alias("vocabulary"), F.count_if(F.col("count") == 1).alias("hapax"))
     return out.select(F.col("vocabulary").cast("long"), F.col("hapax").cast("long"),
                       F.round(F.try_divide(100.0 * F.col("hapax"), F.col("vocabulary")), 1).alias("hapax_pct"))
@@ -201,8 +217,12 @@ def ranked_vocabulary(spark: SparkSession, base_dir: str, k: int = 20) -> DataFr
 
 def top_words_by_label(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent non-empty clean words of each label."""
-    counts = pr.word_counts(clean_word_docs(spark, base_dir), "words", ["label"])
-    ranked = pr.top_k(counts, k, [F.desc("count"), F.asc("word")], ["label"])
+    return top_words_of(pr.word_counts(clean_word_docs(spark, base_dir), "words", ["label"]), k)
+
+
+def top_words_of(label_words: DataFrame, k: int) -> DataFrame:
+    """The k most frequent words per label from (label, word, count) rows."""
+    ranked = pr.top_k(label_words, k, [F.desc("count"), F.asc("word")], ["label"])
     return ranked.select("label", "rank", "word", "count")
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from qalam.plans import corpus_jobs as cj
 from qalam.plans import profile_jobs as pj
 from qalam.plans import text_jobs as tj
+from tests.conftest import data_root
 from tests.oracle import assert_matches, duck
 
 ORACLE_JOBS = [
@@ -139,3 +142,40 @@ def test_spread_for_python_widens_only_narrow_inputs(spark):
     assert sorted(r[0] for r in spread.collect()) == list(range(1000))
     wide = spark.range(0, 1000, numPartitions=cores + 1).withColumnRenamed("id", "row_id")
     assert spread_for_python(wide) is wide
+
+
+def _report_from_jobs(spark, base, top_k=20):
+    """The report stacked from the individual jobs, each reading the tables itself."""
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    from qalam.operators import profile as pr
+    from qalam.plans import report_jobs as rj
+    sections = [
+        rj._rows(cj.stage_row_counts(spark, base), "stage_rows", "@stage", None, "@rows"),
+        rj._rows(pj.label_counts(spark, base), "label_rows", "@class_name", "@label", "@rows"),
+        rj._rows(pj.class_distribution(spark, base), "class_share_pct", "@generated_by", "@label",
+                 "@percentage"),
+        rj._rows(pr.with_share_of_total(pj.source_distribution(spark, base), "rows", "percentage"),
+                 "split_share_pct", "@source_split", None, "@percentage"),
+        rj._melt(pj.null_profile(spark, base), "nulls",
+                 ["row_id", "parent_id", "abstract_text", "source_split", "generated_by", "label"]),
+        rj._melt(pj.duplicate_count(spark, base), "duplicates", ["rows", "distinct_texts", "duplicates"]),
+        rj._melt(pj.length_stats(spark, base), "raw_length",
+                 ["avg_chars", "std_chars", "min_chars", "max_chars", "avg_words"], label="label"),
+        rj._rows(pj.ttr_by_label(spark, base), "mean_ttr", "mean_ttr", "@label", "@mean_ttr"),
+        rj._melt(pj.vocabulary_hapax(spark, base), "vocabulary", ["vocabulary", "hapax", "hapax_pct"]),
+        rj._rows(pj.top_words_by_label(spark, base, top_k), "top_words", "@word", "@label", "@count"),
+    ]
+    return reduce(DataFrame.unionByName, sections).select(*rj.REPORT_COLS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_equals_its_sections_computed_one_by_one(spark, folder):
+    from qalam.plans import report_jobs as rj
+    base = os.path.join(data_root(), folder)
+    got = sorted(rj.corpus_eda_report(spark, base).collect(), key=repr)
+    want = sorted(_report_from_jobs(spark, base).collect(), key=repr)
+    assert len(got) == len(want)
+    assert got == want
