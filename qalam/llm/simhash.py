@@ -93,7 +93,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     distinct = prints.groupBy("print").agg(F.min("id").alias("first"))
     masks = [sum(0xFF << 8 * byte for byte in kept) for kept in combinations(range(8), 8 - MAX_BITS)]
     masks = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    filed = distinct.select("print", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask"))
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filed = distinct.repartition(spread, "print").select("print", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask"))
     files = filed.groupBy("mask", F.col("print").bitwiseAND(F.col("mask")).alias("key")) \
         .agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
     links = files.select(F.explode(links_of("prints")).alias("link")).select("link.a", "link.b")
