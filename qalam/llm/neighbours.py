@@ -23,8 +23,8 @@ from qalam.llm.common import stored
 from qalam.sources.tables import table_path
 
 TREES = 6
-LEAF_VECTORS = 256
-PROBED_LEAVES = 72
+LEAF_VECTORS = 512
+PROBED_SHARE = 0.2
 SAMPLE_VECTORS = 50_000
 SLICE_VECTORS = 50_000
 
@@ -98,7 +98,7 @@ def _usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", probes: int = PROBED_LEAVES) -> DataFrame:
+                       vector_col: str = "embedding", probed_share: float = PROBED_SHARE) -> DataFrame:
     """The k nearest other rows found for every row where ``queries`` holds.
 
     Returns query_id, rank (from 1), vec_id, score: the largest inner products
@@ -106,6 +106,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
     or hold a null or non-finite component take no part; shorter vectors count
     as filled up with zeros.  Equal vectors are searched once, under the k + 1
     smallest ids that share them, which is all that a top k can show.
+
+    Each query looks into ``probed_share`` of all leaves.  Vectors without
+    clear clusters need about a fifth for a recall of 0.9; for clustered ones a
+    smaller share saves most of the comparisons.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), queries.alias("asked")) \
@@ -121,12 +125,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
             row[:len(vector)] = vector
         return out
 
+    def packed(rows: np.ndarray) -> list[bytes]:
+        return [row.tobytes() for row in rows]
+
+    def unpacked(column: pd.Series) -> np.ndarray:
+        return np.frombuffer(b"".join(column)).reshape(-1, width)
+
     share = min(1.0, SAMPLE_VECTORS / max(count, 1))
     sample = distinct.where(F.pmod(F.xxhash64("first"), F.lit(1_000_000)) < share * 1_000_000).select("vector").toPandas()
     points = matrix(sample["vector"])
     rng = np.random.default_rng(11)
     forest = [grow_tree(points, LEAF_VECTORS, rng) for _ in range(TREES)]
     slices = max(1, round(LEAF_VECTORS / share / SLICE_VECTORS))
+    probes = max(TREES, round(probed_share * sum(len(tree.cuts) + 1 for tree in forest)))
     shared = spark.sparkContext.broadcast(forest)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,24 +145,24 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
             found = matrix(batch["vector"])
             for t, tree in enumerate(shared.value):
                 yield pd.DataFrame({"tree": t, "leaf": leaves_of(tree, found), "slice": batch["first"] % slices,
-                                    "first": batch["first"], "vector": batch["vector"]})
+                                    "first": batch["first"], "vector": packed(found)})
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, vector, line in zip(batch["first"], batch["vector"], matrix(batch["vector"]), strict=True):
-                places = [(t, leaf, s) for t, leaf in probe(shared.value, line, probes) for s in range(slices)]
-                yield pd.DataFrame(places, columns=["tree", "leaf", "slice"]).assign(first=first, vector=[vector] * len(places))
+            for first, vector in zip(batch["first"], matrix(batch["vector"]), strict=True):
+                places = [(t, leaf, s) for t, leaf in probe(shared.value, vector, probes) for s in range(slices)]
+                yield pd.DataFrame(places, columns=["tree", "leaf", "slice"]).assign(first=first, vector=vector.tobytes())
 
     def compare(asked: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or filed.empty:
             return pd.DataFrame({"asked": [], "first": [], "score": []})
-        scores = matrix(asked["vector"]) @ matrix(filed["vector"]).T
+        scores = unpacked(asked["vector"]) @ unpacked(filed["vector"]).T
         kept = min(k + 1, scores.shape[1])
         best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
         return pd.DataFrame({"asked": np.repeat(asked["first"].to_numpy(), kept), "first": filed["first"].to_numpy()[best].ravel(),
                              "score": np.take_along_axis(scores, best, axis=1).ravel()})
 
-    place = "tree int, leaf long, slice long, first long, vector array<double>"
+    place = "tree int, leaf long, slice long, first long, vector binary"
     asking = rows.where("asked").select("id", "vector").join(distinct.select("vector", "first"), "vector").select("id", "first")
     asked = distinct.join(asking.select("first").distinct(), "first", "left_semi").select("first", "vector").mapInPandas(ask, place)
     filed = distinct.select("first", "vector").mapInPandas(file, place)
