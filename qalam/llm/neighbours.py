@@ -23,7 +23,7 @@ from qalam.llm.common import stored
 from qalam.sources.tables import table_path
 
 TREES = 6
-LEAF_VECTORS = 512
+LEAVES = 32
 PROBED_SHARE = 0.2
 SAMPLE_VECTORS = 50_000
 SLICE_VECTORS = 50_000
@@ -135,8 +135,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
     sample = distinct.where(F.pmod(F.xxhash64("first"), F.lit(1_000_000)) < share * 1_000_000).select("vector").toPandas()
     points = matrix(sample["vector"])
     rng = np.random.default_rng(11)
-    forest = [grow_tree(points, LEAF_VECTORS, rng) for _ in range(TREES)]
-    slices = max(1, round(LEAF_VECTORS / share / SLICE_VECTORS))
+    forest = [grow_tree(points, max(32, -(-len(points) // LEAVES)), rng) for _ in range(TREES)]
+    slices = max(1, -(-count // (LEAVES * SLICE_VECTORS)))
     probes = max(TREES, round(probed_share * sum(len(tree.cuts) + 1 for tree in forest)))
     shared = spark.sparkContext.broadcast(forest)
 
