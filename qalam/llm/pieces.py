@@ -25,6 +25,7 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 from qalam.llm.common import read_documents, stored
 
 CHUNK = 1 << 20
+TEXTS_AT_ONCE = 64
 SPACE = "▁"
 NORMAL, USER_DEFINED, UNIGRAM = 1, 4, 1
 UNKNOWN_PENALTY = 10.0
@@ -155,8 +156,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def whole(texts: pd.Series) -> pd.Series:
-        found = shared.value.processor().encode(texts.tolist(), num_threads=1)
-        return pd.Series([np.array(ids, np.int32) for ids in found], dtype=object)
+        processor, found = shared.value.processor(), []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            some = processor.encode(texts[start:start + TEXTS_AT_ONCE].tolist(), num_threads=1)
+            found += [np.array(ids, np.int32) for ids in some]
+        return pd.Series(found, dtype=object)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     giant = F.length("text") > chunk
@@ -171,7 +175,8 @@ def decoded(spark: SparkSession, vocabulary: Vocabulary, pieces: Column) -> Colu
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def join(column: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.processor().decode([ids.tolist() for ids in column], num_threads=1), dtype=object)
+        processor = shared.value.processor()
+        return pd.Series([processor.decode(ids.tolist()) for ids in column], dtype=object)
 
     return F.pandas_udf(join, "string")(pieces)
 
