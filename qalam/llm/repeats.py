@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalam.llm.common import read_documents, stored
@@ -228,13 +228,14 @@ def cut(text: bytes, starts: np.ndarray | None, counts: np.ndarray | None) -> tu
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
-def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_windows(docs: DataFrame, *carried: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document as (id, text, starts, counts): its bytes, and its runs of repeated windows.
 
-    A null text is empty.  Ids must be unique whole numbers.
+    A null text is empty.  Ids must be unique whole numbers.  ``carried`` columns
+    come along, so that texts are shuffled once and need no join afterwards.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    spans = stored(refine(texts.mapInPandas(settled_rows(whole_texts, Block.spans), SETTLED)), "repeats")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), *carried)
+    spans = stored(refine(texts.select("id", "text").mapInPandas(settled_rows(whole_texts, Block.spans), SETTLED)), "repeats")
     placed = texts.repartition("id")
     opened = placed.join(_by_document(spans.where(F.col("state") == OPEN)), "id", "left")
     windows = refine(opened.mapInPandas(settled_rows(open_spans, Block.windows), SETTLED))
@@ -269,10 +270,11 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     def shorten(texts: pd.Series, starts: pd.Series, counts: pd.Series) -> pd.Series:
         return pd.Series([cut(*row)[0].decode("utf-8", "ignore") for row in zip(texts, starts, counts, strict=True)], dtype=object)
 
-    cuts = repeated_windows(docs)
-    kept = cuts.select(F.col("id").alias("_id"), F.pandas_udf(shorten, "string")("text", "starts", "counts").alias("_kept"))
-    rest = [c for c in docs.columns if c != "text"]
-    text = F.when(F.col("_known"), F.col("_kept")).alias("text")
-    joined = docs.select(*rest, F.col("text").isNotNull().alias("_known")).join(kept, F.col("doc_id") == F.col("_id"))
-    size = {"n_chars": F.coalesce(F.length(text), F.lit(0)).cast(docs.schema["n_chars"].dataType).alias("n_chars")} if "n_chars" in rest else {}
-    return joined.select(*[text if c == "text" else size.get(c, F.col(c)) for c in docs.columns])
+    rest = F.struct(F.col("text").isNotNull().alias("_known"), *[F.col(c) for c in docs.columns if c != "text"])
+    cuts = repeated_windows(docs, rest.alias("rest"))
+    text = F.pandas_udf(shorten, "string")("text", "starts", "counts")
+    kept = cuts.select("rest", text.alias("kept")).withColumn("kept", F.when(F.col("rest._known"), F.col("kept")))
+    columns = {c: F.col("rest").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("kept")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.coalesce(F.length("kept"), F.lit(0)).cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[columns[c].alias(c) for c in docs.columns])
