@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from qalam.llm.common import read_documents, stored
 from qalam.llm.language import keep_identified
 from qalam.llm.mixing import order_by_mix
-from qalam.llm.pieces import encode_table
+from qalam.llm.pieces import default_vocabulary
+from qalam.llm.pieces import encode as encode_texts
 from qalam.llm.repeats import drop_repeats
 from qalam.llm.simhash import keep_one_per_group
 
@@ -39,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn the texts into SentencePiece ids."""
-    return encode_table(docs)
+    return encode_texts(docs, default_vocabulary())
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
 
@@ -152,33 +152,31 @@ def _encode_giants(docs: DataFrame, shared, chunk: int) -> DataFrame:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
-    """Piece ids of every row: (id, text, pieces).  A null or empty text has none.  Ids must be unique."""
+    """Piece ids of every row: (id, n_pieces, pieces, exact), the last telling if they decode to the text.
+
+    A null or empty text has no pieces.  Ids must be unique.  Results leave a
+    task a few texts at a time, so its memory does not grow with a batch.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def whole(texts: pd.Series) -> pd.Series:
-        processor, found = shared.value.processor(), []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            some = processor.encode(texts[start:start + TEXTS_AT_ONCE].tolist(), num_threads=1)
-            found += [np.array(ids, np.int32) for ids in some]
-        return pd.Series(found, dtype=object)
+    def checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        processor = shared.value.processor()
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch[start:start + TEXTS_AT_ONCE]
+                texts = some["text"].tolist()
+                found = some["pieces"].tolist() if "pieces" in some else processor.encode(texts, num_threads=1)
+                found = [np.asarray(ids, np.int32) for ids in found]
+                exact = [processor.decode(ids.tolist()) == text for ids, text in zip(found, texts, strict=True)]
+                yield pd.DataFrame({"id": some["id"].to_numpy(), "n_pieces": [len(ids) for ids in found], "pieces": found, "exact": exact})
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    result = f"id {rows.schema['id'].dataType.simpleString()}, n_pieces int, pieces array<int>, exact boolean"
     giant = F.length("text") > chunk
-    short = rows.where(~giant).withColumn("pieces", F.pandas_udf(whole, "array<int>")("text"))
-    giants = rows.where(giant)
-    encoded = short if giants.isEmpty() else short.unionByName(_encode_giants(giants, shared, chunk))
-    return encoded.select(F.col("id").alias(id_col), F.col("text").alias(text_col), "pieces")
-
-
-def decoded(spark: SparkSession, vocabulary: Vocabulary, pieces: Column) -> Column:
-    """Text of a column of piece ids."""
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def join(column: pd.Series) -> pd.Series:
-        processor = shared.value.processor()
-        return pd.Series([processor.decode(ids.tolist()) for ids in column], dtype=object)
-
-    return F.pandas_udf(join, "string")(pieces)
+    encoded, giants = rows.where(~giant).mapInPandas(checked, result), rows.where(giant)
+    if not giants.isEmpty():
+        encoded = encoded.union(_encode_giants(giants, shared, chunk).mapInPandas(checked, result))
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def default_vocabulary() -> Vocabulary:
@@ -186,14 +184,6 @@ def default_vocabulary() -> Vocabulary:
     return Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def encode_table(docs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
-    """doc_id, n_pieces, pieces, and whether decoding them gives the text back."""
-    vocabulary = vocabulary or default_vocabulary()
-    encoded = encode(docs, vocabulary)
-    exact = decoded(docs.sparkSession, vocabulary, F.col("pieces")) == F.col("text")
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", exact.alias("exact"))
-
-
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Piece ids of every document, checked by decoding them."""
-    return encode_table(read_documents(spark, base_dir))
+    return encode(read_documents(spark, base_dir), default_vocabulary())
