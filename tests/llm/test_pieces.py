@@ -21,7 +21,7 @@ def total_score(vocabulary, ids):
 def test_round_trip_of_odd_texts(spark, vocabulary):
     texts = ["", " ", "  two  spaces\n\n", "héllo wörld", "漢字 😀 x", None, "a" * 5000, "tab\tend "]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = {r.doc_id: r for r in pieces.encode_table(docs, vocabulary).collect()}
+    rows = {r.doc_id: r for r in pieces.encode(docs, vocabulary).collect()}
     assert all(rows[i].exact for i in range(len(texts)))
     assert rows[0].n_pieces == rows[5].n_pieces == 0
 
@@ -46,4 +46,4 @@ def test_matrices_combine_associatively():
 
 def test_empty_table(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert pieces.encode_table(docs, vocabulary).count() == 0
+    assert pieces.encode(docs, vocabulary).count() == 0

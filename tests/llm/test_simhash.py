@@ -47,7 +47,8 @@ def test_long_text_in_pieces(monkeypatch):
     text = " ".join(str(i) for i in range(3000))
     whole = simhash.fingerprint(text)
     monkeypatch.setattr(simhash, "PIECE", 100)
-    assert simhash.fingerprint(text) == whole == direct_fingerprint(text)
+    assert simhash.fingerprint(text) == whole
+    assert whole % (1 << 64) == direct_fingerprint(text)
 
 
 def test_links_of_a_file_join_all_close_fingerprints():
