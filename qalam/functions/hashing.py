@@ -1,113 +1,18 @@
-"""Feature hashing of words into a fixed number of buckets.
-
-The bucket of a word is the 32-bit MurmurHash3 (x86 variant, seed 42) of its
-UTF-8 bytes, as a signed integer, taken non-negatively modulo the bucket
-count.  This is the same hash that ``pyspark.ml.feature.HashingTF`` uses, so
-buckets computed here line up with the TF-IDF vectors the models are trained
-on.  SQL's built-in ``hash()`` cannot stand in: it treats the trailing bytes
-of a string differently from standard MurmurHash3.
-
-Per-text counting runs in an Arrow-batched ``pandas_udf`` with a per-worker
-cache of word buckets; the explode and aggregation around it are Spark's.
-"""
+"""Feature hashing of words into a fixed number of buckets, by MLlib's ``HashingTF``."""
 
 from __future__ import annotations
 
-from collections import Counter
-from functools import lru_cache
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-SEED = 42
 NUM_BUCKETS = 10_000
 
-_C1 = 0xCC9E2D51
-_C2 = 0x1B873593
-_MASK = 0xFFFFFFFF
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _MASK
-
-
-def _mix_k(k: int) -> int:
-    return (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
-
-
-def murmur3_32(data: bytes, seed: int = SEED) -> int:
-    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit integer."""
-    h = seed & _MASK
-    n = len(data)
-    full = n - n % 4
-    for i in range(0, full, 4):
-        h ^= _mix_k(int.from_bytes(data[i:i + 4], "little"))
-        h = (_rotl(h, 13) * 5 + 0xE6546B64) & _MASK
-    tail = data[full:]
-    if tail:
-        h ^= _mix_k(int.from_bytes(tail, "little"))
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _MASK
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _MASK
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
-@lru_cache(maxsize=500_000)
-def word_bucket(word: str, buckets: int = NUM_BUCKETS) -> int:
-    """Bucket of one word: non-negative remainder of its hash modulo ``buckets``."""
-    return murmur3_32(word.encode("utf-8")) % buckets
-
-
-BUCKET_COUNTS_TYPE = T.ArrayType(T.StructType([
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("count", T.LongType()),
-]))
-
-
-def _counts(words, buckets: int):
-    if words is None:
-        return None
-    found = Counter(word_bucket(w, buckets) for w in words)
-    return [{"bucket": b, "count": c} for b, c in sorted(found.items())]
-
-
-def _buckets(words, buckets: int):
-    if words is None:
-        return None
-    return sorted({word_bucket(w, buckets) for w in words})
-
-
-@F.pandas_udf(BUCKET_COUNTS_TYPE)
-def _bucket_counts_udf(words: pd.Series) -> pd.Series:
-    return words.map(lambda ws: _counts(ws, NUM_BUCKETS))
-
-
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _distinct_buckets_udf(words: pd.Series) -> pd.Series:
-    return words.map(lambda ws: _buckets(ws, NUM_BUCKETS))
-
-
-def _ship() -> None:
-    from pyspark.sql import SparkSession
-
-    from qalam.session import ship_package
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        ship_package(active)
-
-
-def bucket_counts(words: Column | str) -> Column:
-    """Array of (bucket, count) over a word array, buckets ascending; repeats counted."""
-    _ship()
-    return _bucket_counts_udf(F.col(words) if isinstance(words, str) else words)
-
 
-def distinct_buckets(words: Column | str) -> Column:
-    """Sorted distinct buckets of a word array."""
-    _ship()
-    return _distinct_buckets_udf(F.col(words) if isinstance(words, str) else words)
+def with_bucket_counts(df: DataFrame, words_col: str, out_col: str) -> DataFrame:
+    """Add an array of (bucket, count) structs over a word array, buckets ascending."""
+    hashed = HashingTF(inputCol=words_col, outputCol="__tf", numFeatures=NUM_BUCKETS).transform(df)
+    hashed = hashed.withColumn("__tf", F.unwrap_udt("__tf"))
+    pairs = F.expr("transform(arrays_zip(__tf.indices, __tf.values), "
+                   "p -> named_struct('bucket', p.indices, 'count', cast(p.values as bigint)))")
+    return hashed.withColumn(out_col, pairs).drop("__tf")

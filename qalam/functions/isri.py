@@ -176,9 +176,18 @@ def _length6(word: str) -> str:
     return word
 
 
+# Common words that the algorithm leaves whole.
+WHOLE_WORDS = frozenset(
+    "يكون وليس وكان كذلك التي وبين عليها مساء الذي وكانت ولكن والتي تكون اليوم اللذين عليه كانت لذلك أمام هناك "
+    "منها مازال لازال لايزال مايزال اصبح أصبح أمسى امسى أضحى اضحى مابرح مافتئ ماانفك لاسيما ولايزال الحالي اليها "
+    "الذين فانه والذي وهذا لهذا فكان ستكون اليه يمكن بهذا الذى".split())
+
+
 @lru_cache(maxsize=200_000)
 def isri_stem(word: str) -> str:
     """ISRI root stem of one diacritic-free Arabic word."""
+    if word in WHOLE_WORDS:
+        return word
     word = _strip_two_or_three(word, PREFIXES_3, PREFIXES_2, _strip_prefix)
     word = _strip_two_or_three(word, SUFFIXES_3, SUFFIXES_2, _strip_suffix)
     if len(word) >= 4 and word.startswith("وو"):

@@ -1,10 +1,8 @@
-"""Stop-word removal with a size-checked inline list or a distributed join.
+"""Stop-word removal.
 
-A stop list is normally a few hundred words.  When it is small it is read
-once and inlined as a literal set, which Catalyst turns into a hash-set
-lookup inside the array ``filter`` lambda: no shuffle and no join.  A list
-over ``INLINE_LIMIT`` words is never pulled to the driver; it is applied
-with an anti-join on the exploded words instead.
+A stop list is a fixed table of function words.  Its distinct words are read
+once and inlined as a literal set, which Catalyst turns into a hash-set lookup
+inside the array ``filter`` lambda: no shuffle and no join.
 """
 
 from __future__ import annotations
@@ -12,61 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 50_000
 
-
-def inline_stop_words(stop_df: DataFrame, word_col: str = "word",
-                      limit: int = INLINE_LIMIT) -> list[str] | None:
-    """The distinct stop words as a Python list, or None when there are more than ``limit``.
-
-    At most ``limit + 1`` words ever reach the driver.
-    """
-    words = (stop_df.where(F.col(word_col).isNotNull()).select(word_col).distinct()
-             .limit(limit + 1).collect())
-    if len(words) > limit:
-        return None
+def stop_word_list(stop_df: DataFrame, word_col: str = "word") -> list[str]:
+    """The distinct stop words, sorted."""
+    words = stop_df.where(F.col(word_col).isNotNull()).select(word_col).distinct().collect()
     return sorted(r[0] for r in words)
 
 
 def drop_listed(words: Column, stop_words: list[str]) -> Column:
-    """Keep the words of an array that are not in ``stop_words``; order and repeats kept."""
-    if not stop_words:
-        return words
-    return F.filter(words, lambda w: ~w.isin(*stop_words))
+    """Keep the space-free words of an array that are not in ``stop_words``; order and repeats kept.
 
-
-def drop_listed_by_join(df: DataFrame, key_cols: list[str], words_col: str,
-                        stop_df: DataFrame, out_col: str, word_col: str = "word") -> DataFrame:
-    """Join-based variant of ``drop_listed`` for stop lists too large to inline.
-
-    Words are exploded with their position, anti-joined with the distinct
-    list, and put back in order per row.  Rows keep all other columns.
+    Where nothing is left the result is [''], like that of a text without words.
     """
-    stops = stop_df.select(F.col(word_col).alias("__w")).where(F.col("__w").isNotNull()).distinct()
-    exploded = df.select(*key_cols, F.posexplode(words_col).alias("__pos", "__w"))
-    kept = exploded.join(stops, "__w", "left_anti")
-    regrouped = (kept.groupBy(*key_cols)
-                 .agg(F.sort_array(F.collect_list(F.struct("__pos", "__w"))).alias("__kept"))
-                 .select(*key_cols, F.col("__kept.__w").alias(out_col)))
-    result = df.join(regrouped, key_cols, "left")
-    return result.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
-
-
-def remove_stop_words(df: DataFrame, words_col: str, stop_df: DataFrame, out_col: str,
-                      key_cols: list[str] | None = None, word_col: str = "word",
-                      limit: int = INLINE_LIMIT) -> DataFrame:
-    """Add ``out_col``: the words of ``words_col`` minus the stop list.
-
-    ``key_cols`` must identify rows uniquely; it is only needed when the stop
-    list is larger than ``limit`` and the join path is taken.
-    """
-    stops = inline_stop_words(stop_df, word_col, limit)
-    if stops is not None:
-        return df.withColumn(out_col, drop_listed(F.col(words_col), stops))
-    if not key_cols:
-        raise ValueError("a stop list this large needs key_cols to re-assemble rows")
-    return drop_listed_by_join(df, key_cols, words_col, stop_df, out_col, word_col)
-
-
-__all__ = ["INLINE_LIMIT", "drop_listed", "drop_listed_by_join", "inline_stop_words",
-           "remove_stop_words"]
+    kept = F.filter(words, lambda w: ~w.isin(*stop_words)) if stop_words else words
+    return F.split(F.array_join(kept, " "), " ", -1)

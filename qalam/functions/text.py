@@ -134,7 +134,7 @@ def ascii_tokenize(c: Column | str) -> Column:
     separators only gives [].  Null counts as ''.
     """
     lowered = F.lower(nullsafe(c))
-    stripped = F.regexp_replace(lowered, ASCII_SPACE_CLASS + "+$", "")
+    stripped = F.regexp_replace(lowered, ASCII_SPACE_CLASS + r"+\z", "")
     return (F.when((stripped == F.lit("")) & (lowered != F.lit("")), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, ASCII_SPACE_CLASS, -1)))
 

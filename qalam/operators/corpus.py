@@ -10,24 +10,13 @@ from pyspark.sql import functions as F
 
 from qalam.functions import text as tx
 from qalam.functions.isri import stem_text
-from qalam.functions.stopwords import remove_stop_words
+from qalam.functions.stopwords import drop_listed, stop_word_list
 from qalam.sources.tables import GENERATORS
 
 
-def spread_for_python(df: DataFrame, key_col: str = "row_id") -> DataFrame:
-    """Hash-spread rows over at least one partition per core before per-row Python work.
-
-    A scan makes one task per file split, so a table stored as a single
-    Parquet row group is read by one task, and a Python stage on top of it
-    would use one core.  With fewer input partitions than the default
-    parallelism, rows are hash-partitioned by ``key_col`` into that many; a
-    large table already has more splits than cores and passes through with
-    no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key_col)
+def spread(df: DataFrame, partitions: int | None, key_col: str = "row_id") -> DataFrame:
+    """Hash-spread rows over ``partitions`` before per-row Python work; None leaves them as they are."""
+    return df.repartition(partitions, key_col) if partitions else df
 
 
 def filter_nonblank(df: DataFrame, text_col: str = "abstract_text") -> DataFrame:
@@ -93,29 +82,23 @@ def flatten_wide(wide: DataFrame, generators: tuple[str, ...] = GENERATORS,
         F.when(F.col("__v.generated_by") == "human", F.lit(1)).otherwise(F.lit(0)).cast("long").alias("label"))
 
 
-def with_normalized(df: DataFrame, text_col: str = "abstract_text", out_col: str = "text_norm") -> DataFrame:
-    """Add the normalized Arabic text (see ``functions.text.normalize_arabic``)."""
-    return df.withColumn(out_col, tx.normalize_arabic(text_col))
-
-
 def with_clean_words(df: DataFrame, stop_df: DataFrame, text_col: str = "abstract_text",
-                     out_col: str = "words", key_cols: list[str] | None = None) -> DataFrame:
+                     out_col: str = "words") -> DataFrame:
     """Add the normalized words of the text minus the stop list; '' words included.
 
-    A text with no words gives [''], as splitting '' on spaces does.
+    A text with no words, or stop words only, gives [''].
     """
-    words = df.withColumn("__words", tx.space_words(tx.normalize_arabic(text_col)))
-    out = remove_stop_words(words, "__words", stop_df, out_col, key_cols=key_cols)
-    return out.drop("__words")
+    words = tx.space_words(tx.normalize_arabic(text_col))
+    return df.withColumn(out_col, drop_listed(words, stop_word_list(stop_df)))
 
 
 def with_preprocessed(df: DataFrame, stop_df: DataFrame, text_col: str = "abstract_text",
-                      out_col: str = "abstract_text_clean", key_cols: list[str] | None = None) -> DataFrame:
+                      out_col: str = "abstract_text_clean") -> DataFrame:
     """Add the fully preprocessed text: normalized, stop words dropped, ISRI-stemmed.
 
     Everything but the per-word stemming is a native expression; the stemmer
     sees the already shortened word list joined by single spaces.
     """
-    nostop = with_clean_words(df, stop_df, text_col, "__kept", key_cols)
+    nostop = with_clean_words(df, stop_df, text_col, "__kept")
     nostop = nostop.withColumn("__nostop", F.array_join("__kept", " "))
     return nostop.withColumn(out_col, stem_text("__nostop")).drop("__kept", "__nostop")

@@ -13,10 +13,7 @@ so the running sums are taken in three steps that each stay bounded:
 2. distinct scores are cut into ranges by approximate quantiles, so each
    window partition (group, range) holds a slice of the scores.  Unless a
    caller fixes the number of ranges, it grows with the number of distinct
-   scores (about ``SCORES_PER_RANGE`` each, between ``DEFAULT_BUCKETS`` and
-   ``MAX_BUCKETS`` ranges).  One aggregate pass returns both the number of
-   distinct scores and the ``DEFAULT_BUCKETS`` cuts; only a table with more
-   distinct scores than those ranges hold takes a second, finer pass;
+   scores, one for each ``SCORES_PER_RANGE`` of them;
 3. per-range totals (at most ``buckets`` rows per group) give each range the
    counts of all ranges above it, which are added to the running sums inside
    the range.
@@ -25,12 +22,10 @@ so the running sums are taken in three steps that each stay bounded:
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Fewest and most score ranges of an exact ROC, and the distinct scores one range aims at.
-DEFAULT_BUCKETS = 256
-MAX_BUCKETS = 10_000
+# Distinct scores that one range of an exact ROC aims at.
 SCORES_PER_RANGE = 1_000_000
 
 
@@ -87,28 +82,17 @@ def classification_metrics(preds: DataFrame, group_cols: list[str], label_col: s
                       weighted.cast("double").alias("f1_score"))
 
 
-def _quantiles(counts: DataFrame, score_col: str, ranges: int):
-    """(rows of ``counts``, cut points of ``ranges`` equal-count score ranges) in one pass."""
-    probs = [i / ranges for i in range(1, ranges)]
-    row = counts.agg(F.count(F.lit(1)).alias("n"),
-                     F.percentile_approx(score_col, probs, 4 * ranges).alias("cuts")).first()
-    return row["n"], list(row["cuts"] or [])
-
-
 def _score_cuts(counts: DataFrame, score_col: str, buckets: int | None) -> list[float]:
-    """Increasing cut points that split the distinct scores into ranges.
+    """Increasing cut points that split the distinct scores into ranges of about equal count.
 
-    With ``buckets`` set, about that many ranges; with None, about one range
-    per ``SCORES_PER_RANGE`` distinct scores, within the fixed bounds.
+    ``buckets`` sets the number of ranges; None means one per ``SCORES_PER_RANGE`` distinct scores.
     """
-    if buckets is not None and buckets <= 1:
+    ranges = buckets or -(-counts.count() // SCORES_PER_RANGE)
+    if ranges <= 1:
         return []
-    n, cuts = _quantiles(counts, score_col, buckets or DEFAULT_BUCKETS)
-    if buckets is None:
-        ranges = min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-n // SCORES_PER_RANGE)))
-        if ranges > DEFAULT_BUCKETS:
-            _, cuts = _quantiles(counts, score_col, ranges)
-    return sorted({c for c in cuts if c is not None})
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = counts.agg(F.percentile_approx(score_col, probs, 4 * ranges)).first()[0]
+    return sorted({c for c in cuts or [] if c is not None})
 
 
 def bucketed_score_counts(preds: DataFrame, group_cols: list[str], label_col: str = "label",
@@ -120,8 +104,10 @@ def bucketed_score_counts(preds: DataFrame, group_cols: list[str], label_col: st
     """
     counts = preds.groupBy(*group_cols, F.col(score_col).cast("double").alias("score")).agg(
         F.sum(_is(label_col, 1)).alias("pos"), F.sum(_is(label_col, 0)).alias("neg"))
-    splits = [float("-inf")] + _score_cuts(counts, "score", buckets) + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep")
+    cuts = _score_cuts(counts, "score", buckets)
+    if not cuts:
+        return counts.withColumn("bucket", F.lit(0))
+    bucketizer = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="score", outputCol="bucket", handleInvalid="keep")
     return bucketizer.transform(counts).withColumn("bucket", F.col("bucket").cast("int"))
 
 
@@ -176,6 +162,11 @@ def roc_curve(preds: DataFrame, group_cols: list[str], label_col: str = "label",
         F.col("fpr").cast("double"), F.col("tpr").cast("double"))
 
 
+def pair_share(wins: Column, positives: Column, negatives: Column) -> Column:
+    """``wins`` as a share of all (positive, negative) pairs, whose number may exceed 64 bits."""
+    return F.try_divide(wins.cast("double"), positives.cast("double") * negatives.cast("double"))
+
+
 def exact_auc(preds: DataFrame, group_cols: list[str], label_col: str = "label",
               score_col: str = "score", buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked correctly, ties half.
@@ -183,9 +174,9 @@ def exact_auc(preds: DataFrame, group_cols: list[str], label_col: str = "label",
     Equal to the trapezoid area under ``roc_curve``; null when a class is absent.
     """
     pts = roc_points(preds, group_cols, label_col, score_col, buckets)
-    wins = F.col("neg") * (F.col("tp") - F.col("pos") + F.col("pos") / 2.0)
+    wins = F.col("neg").cast("double") * (F.col("tp") - F.col("pos") + F.col("pos") / 2.0)
     return pts.groupBy(*group_cols).agg(
-        F.try_divide(F.sum(wins), F.max("P") * F.max("N")).cast("double").alias("auc"))
+        pair_share(F.sum(wins), F.max("P"), F.max("N")).alias("auc"))
 
 
 def binned_auc(preds: DataFrame, group_cols: list[str], label_col: str = "label",
@@ -203,9 +194,9 @@ def binned_auc(preds: DataFrame, group_cols: list[str], label_col: str = "label"
     ranked = per_bin.select(*group_cols, "pos", "neg",
                             F.coalesce(F.sum("pos").over(above), F.lit(0)).alias("pos_above"),
                             F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"))
-    wins = F.col("neg") * (F.col("pos_above") + F.col("pos") / 2.0)
+    wins = F.col("neg").cast("double") * (F.col("pos_above") + F.col("pos") / 2.0)
     return ranked.groupBy(*group_cols).agg(
-        F.try_divide(F.sum(wins), F.max("P") * F.max("N")).cast("double").alias("auc"))
+        pair_share(F.sum(wins), F.max("P"), F.max("N")).alias("auc"))
 
 
 def threshold_metrics(preds: DataFrame, group_cols: list[str], thresholds: list[float],

@@ -32,9 +32,6 @@ TF_COL = "tf"
 TFIDF_COL = "tfidf"
 FEATURES_COL = "features"
 
-# The most stop words a cleaning stage carries inside the saved model.
-MAX_MODEL_STOP_WORDS = 50_000
-
 
 class TextCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Raw text to clean text: normalize, drop stop words, ISRI-stem each word.
@@ -89,9 +86,6 @@ class StyleScalars(Transformer, HasInputCol, DefaultParamsReadable, DefaultParam
 
 def text_stages(stop_words: list[str], num_buckets: int = NUM_BUCKETS) -> list:
     """Cleaning, stylometric scalars and term hashing: the stages that need no fitting."""
-    if len(stop_words) > MAX_MODEL_STOP_WORDS:
-        raise ValueError(f"{len(stop_words)} stop words are more than a model stage carries "
-                         f"({MAX_MODEL_STOP_WORDS})")
     return [TextCleaner(stopWords=stop_words), StyleScalars(),
             HashingTF(inputCol=WORDS_COL, outputCol=TF_COL, numFeatures=num_buckets)]
 

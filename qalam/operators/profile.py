@@ -86,17 +86,18 @@ def equal_width_histogram(df: DataFrame, group_col: str, value_col: str, bins: i
 
     Bin b spans lo + (b-1)(hi-lo)/bins to lo + b(hi-lo)/bins; the maximum
     falls in the last bin.  All bins are listed, empty ones with 0.  A group
-    whose values are all equal gets one bin holding all its rows.  The
-    per-group range is a small aggregate joined back on the group key.
+    whose values are all equal gets one bin holding all its rows.  Rows are
+    counted per distinct value before they meet their group's range.
     """
+    df = df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("rows"))
     ranges = df.groupBy(group_col).agg(F.min(value_col).alias("lo"), F.max(value_col).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    binned = (df.select(group_col, value_col).join(ranges, group_col)
+    binned = (df.join(ranges, group_col)
               .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1))
                           .otherwise(F.least(F.floor(F.lit(bins) * (F.col(value_col) - F.col("lo"))
                                                      / (F.col("hi") - F.col("lo"))) + 1, F.lit(bins)))
                           .cast("int")))
-    counts = binned.groupBy(group_col, "bin").agg(F.count(F.lit(1)).alias("rows"))
+    counts = binned.groupBy(group_col, "bin").agg(F.sum("rows").alias("rows"))
     grid = (ranges.withColumn("bin", F.explode(F.when(F.col("hi") == F.col("lo"), F.array(F.lit(1)))
                                                .otherwise(F.sequence(F.lit(1), F.lit(bins)))))
             .withColumn("bin_lo", F.when(F.col("hi") == F.col("lo"), F.col("lo"))

@@ -190,7 +190,7 @@ CLEAN_CORPUS_SCHEMA = T.StructType([
 def clean_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with the fully preprocessed text, label as int (not yet stored)."""
     docs = co.documents(tables.corpus_rows(spark, base_dir).drop("parent_id"))
-    clean = co.with_preprocessed(docs, tables.stopwords(spark, base_dir), key_cols=["row_id"])
+    clean = co.with_preprocessed(docs, tables.stopwords(spark, base_dir))
     return clean.select("row_id", "abstract_text", "source_split", "generated_by",
                         "abstract_text_clean", F.col("label").cast("int").alias("label"))
 
@@ -240,7 +240,7 @@ def export_jsonl_shards(spark: SparkSession, base_dir: str, max_records: int = 1
     """
     corpus = tables.corpus_rows(spark, base_dir)
     docs = co.with_split(co.documents(corpus)).where(F.col("set") == "test")
-    clean = co.with_preprocessed(docs, tables.stopwords(spark, base_dir), key_cols=["row_id"])
+    clean = co.with_preprocessed(docs, tables.stopwords(spark, base_dir))
     out = clean.select("row_id", "abstract_text", "abstract_text_clean", F.col("label").cast("int"))
     path = fresh_dir(spark, "jsonl_export")
     written = files.export_jsonl(out, path, max_records)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qalam.functions import hashing as hx
-from qalam.functions.stopwords import inline_stop_words
+from qalam.functions.stopwords import stop_word_list
 from qalam.operators import corpus as co
 from qalam.operators import evaluation as ev
 from qalam.operators import features as fe
@@ -37,15 +37,11 @@ log = logging.getLogger(__name__)
 
 # ------------------------------------------------------------ hashed words
 
-HASHED_TERM_COUNTS_SQL = None  # DuckDB has no standard MurmurHash3; tested against HashingTF instead.
-
-
 def hashed_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per corpus row, occurrences of its clean (unstemmed) words per hashed bucket."""
-    corpus = co.spread_for_python(tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text"))
-    words = co.with_clean_words(corpus, tables.stopwords(spark, base_dir), out_col="words",
-                                key_cols=["row_id"])
-    counted = words.select("row_id", F.inline(hx.bucket_counts("words")))
+    corpus = tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text")
+    words = co.with_clean_words(corpus, tables.stopwords(spark, base_dir), out_col="words")
+    counted = hx.with_bucket_counts(words, "words", "counts").select("row_id", F.inline("counts"))
     return counted.select("row_id", F.col("bucket").cast("int"), F.col("count").cast("long"))
 
 
@@ -59,10 +55,10 @@ def idf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus = tables.corpus_rows(spark, base_dir).select("row_id", "parent_id", "abstract_text")
     train = co.with_split(co.documents(corpus)).where(F.col("set") == "train")
     words = co.with_clean_words(train.select("row_id", "abstract_text"), tables.stopwords(spark, base_dir),
-                                out_col="words", key_cols=["row_id"])
+                                out_col="words")
     # Bucket -1 stands for "a document": its document frequency is N.
-    marked = F.array_union(F.array(F.lit(-1)), hx.distinct_buckets("words"))
-    per_doc = words.select(F.explode(marked).alias("bucket"))
+    marked = F.array_union(F.array(F.lit(-1)), F.col("counts.bucket"))
+    per_doc = hx.with_bucket_counts(words, "words", "counts").select(F.explode(marked).alias("bucket"))
     doc_freq = per_doc.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
     grid = spark.range(-1, hx.NUM_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     full = grid.join(doc_freq, "bucket", "left").withColumn(
@@ -98,11 +94,7 @@ class Workspace:
 
     def stop_words(self) -> list[str]:
         if self._stop_words is None:
-            words = inline_stop_words(tables.stopwords(self.spark, self.base_dir),
-                                      limit=fe.MAX_MODEL_STOP_WORDS)
-            if words is None:
-                raise ValueError("the stop list is too large to carry inside a model")
-            self._stop_words = words
+            self._stop_words = stop_word_list(tables.stopwords(self.spark, self.base_dir))
         return self._stop_words
 
     def documents(self) -> DataFrame:
@@ -347,11 +339,14 @@ BATCH_SCORES_SCHEMA = T.StructType([
 BATCH_SCORE_ROWS_SQL = f"SELECT row_id, label FROM corpus_rows WHERE NOT {q.blank('abstract_text')}"
 
 
-def batch_score_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every non-blank corpus row with the saved detector and write the scores as Parquet."""
+def batch_score_corpus(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
+    """Score every non-blank corpus row with the saved detector and write the scores as Parquet.
+
+    ``partitions`` spreads a table of few, large row groups over more tasks.
+    """
     detector = PipelineModel.load(workspace(spark, base_dir).detector_path())
-    corpus = co.spread_for_python(co.filter_nonblank(
-        tables.corpus_rows(spark, base_dir).select("row_id", "label", "abstract_text")))
+    corpus = co.spread(co.filter_nonblank(
+        tables.corpus_rows(spark, base_dir).select("row_id", "label", "abstract_text")), partitions)
     out = mo.scored(detector, "GBT", corpus, ["row_id", "label"])
     path = fresh_dir(spark, "batch_scores")
     written = files.write_parquet(out, path)

@@ -179,8 +179,7 @@ SELECT label, wc::INTEGER AS word_count, count(*) AS documents FROM d GROUP BY l
 def clean_word_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with their clean words (normalized, stop-filtered, unstemmed; '' kept)."""
     docs = co.documents(tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text", "label"))
-    return co.with_clean_words(docs, tables.stopwords(spark, base_dir), out_col="words",
-                               key_cols=["row_id"]).select("row_id", "label", "words")
+    return co.with_clean_words(docs, tables.stopwords(spark, base_dir), out_col="words").select("row_id", "label", "words")
 
 
 def word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:

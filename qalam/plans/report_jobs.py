@@ -66,7 +66,7 @@ def _profile_rows(corpus: DataFrame) -> DataFrame:
 
 def _profile_docs(corpus: DataFrame, stop_df: DataFrame) -> DataFrame:
     docs = co.with_split(co.documents(corpus.select("row_id", "parent_id", "abstract_text", "label")))
-    words = co.with_clean_words(docs, stop_df, out_col="words", key_cols=["row_id"])
+    words = co.with_clean_words(docs, stop_df, out_col="words")
     return words.select("label", "set", "words")
 
 

@@ -48,30 +48,30 @@ def normalize_arabic_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def remove_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every normalized corpus text without stop-list words, order and repeats kept."""
     corpus = tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text")
-    kept = co.with_clean_words(corpus, tables.stopwords(spark, base_dir), out_col="kept",
-                               key_cols=["row_id"])
+    kept = co.with_clean_words(corpus, tables.stopwords(spark, base_dir), out_col="kept")
     return kept.select("row_id", F.array_join("kept", " ").alias("text_nostop"))
 
 
-def stem_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+def stem_corpus(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Every corpus text normalized, stop-filtered, and each word replaced by its ISRI stem.
 
     Columns: row_id, text_nostop (the words before stemming), text_stem.
+    ``partitions`` spreads a table of few, large row groups over more tasks.
     """
-    corpus = co.spread_for_python(tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text"))
-    kept = co.with_clean_words(corpus, tables.stopwords(spark, base_dir), out_col="kept",
-                               key_cols=["row_id"])
+    corpus = co.spread(tables.corpus_rows(spark, base_dir).select("row_id", "abstract_text"), partitions)
+    kept = co.with_clean_words(corpus, tables.stopwords(spark, base_dir), out_col="kept")
     nostop = kept.select("row_id", F.array_join("kept", " ").alias("text_nostop"))
     return nostop.withColumn("text_stem", co.stem_text("text_nostop"))
 
 
-def preprocess_text(spark: SparkSession, base_dir: str) -> DataFrame:
+def preprocess_text(spark: SparkSession, base_dir: str, partitions: int | None = None) -> DataFrame:
     """Every corpus text through the full preprocessing, beside the raw text.
 
     Columns: row_id, label, abstract_text, abstract_text_clean.
+    ``partitions`` is as in ``stem_corpus``.
     """
-    corpus = co.spread_for_python(tables.corpus_rows(spark, base_dir).select("row_id", "label", "abstract_text"))
-    return co.with_preprocessed(corpus, tables.stopwords(spark, base_dir), key_cols=["row_id"])
+    corpus = co.spread(tables.corpus_rows(spark, base_dir).select("row_id", "label", "abstract_text"), partitions)
+    return co.with_preprocessed(corpus, tables.stopwords(spark, base_dir))
 
 
 def tokenize_text(spark: SparkSession, base_dir: str) -> DataFrame:

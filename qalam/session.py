@@ -97,6 +97,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not fallback and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         root = fallback or os.path.join(os.environ.get("TMPDIR", "/tmp"), "qalam-checkpoints")
         spark.conf.set(CHECKPOINT_CONF, root)

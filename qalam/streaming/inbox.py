@@ -35,12 +35,9 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("label", T.IntegerType()),
 ])
 
-CORRUPT_COL = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(CORRUPT_COL, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COL}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 LINE_COLS = ["file_name", "line_no", "written_at", "raw_line"]
-RECORD_COLS = ["file_name", "line_no", "written_at", "abstract_text", "abstract_text_clean", "label"]
 
 # Files older than this, relative to the newest file seen, would be skipped
 # by the file source; the inbox keeps every file, however late it arrives.
@@ -98,19 +95,24 @@ def split_lines(files: DataFrame) -> DataFrame:
     return kept.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "written_at", "raw_line")
 
 
+def is_json_object(line: Column) -> Column:
+    """Whether a line is exactly one valid JSON object."""
+    one = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", _STRICT)
+    value = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "v string", _STRICT)
+    return F.coalesce(line.rlike(r"^\s*\{") & (F.size(one) == 1) & value["v"].isNotNull(), F.lit(False))
+
+
 def with_parsed(lines: DataFrame, raw_col: str = "raw_line") -> DataFrame:
     """Add ``record`` (the parsed struct) and ``kind``: 'record', 'empty' or 'malformed'.
 
-    A line is a record when it parses as one JSON object; an empty line is
-    neither; anything else (truncated text, arrays, bare values, white space
-    only) is malformed.
+    A line is a record when it is one valid JSON object, whatever its fields; a
+    field of another type than the schema's is null.  An empty line is neither;
+    anything else (truncated text, arrays, bare values, white space only) is
+    malformed.
     """
-    parsed = F.from_json(F.col(raw_col), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    out = lines.withColumn("record", parsed)
-    kind = (F.when(F.col(raw_col) == "", F.lit("empty"))
-            .when(F.col("record").isNull() | F.col(f"record.{CORRUPT_COL}").isNotNull(), F.lit("malformed"))
-            .otherwise(F.lit("record")))
-    return out.withColumn("kind", kind)
+    line = F.col(raw_col)
+    kind = F.when(line == "", "empty").when(is_json_object(line), "record").otherwise("malformed")
+    return lines.withColumn("record", F.from_json(line, RECORD_SCHEMA, _STRICT)).withColumn("kind", kind)
 
 
 def records(lines: DataFrame) -> DataFrame:

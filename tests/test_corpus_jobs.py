@@ -133,17 +133,6 @@ def test_length_density_integrates_to_one(spark, sf001):
         assert 0.95 < area < 1.01
 
 
-def test_spread_for_python_widens_only_narrow_inputs(spark):
-    from qalam.operators.corpus import spread_for_python
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "row_id")
-    spread = spread_for_python(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=cores + 1).withColumnRenamed("id", "row_id")
-    assert spread_for_python(wide) is wide
-
-
 def _report_from_jobs(spark, base, top_k=20):
     """The report stacked from the individual jobs, each reading the tables itself."""
     from functools import reduce

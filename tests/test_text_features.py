@@ -3,45 +3,49 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from functools import cache
 
 import pytest
 from pyspark.ml.feature import HashingTF, IDF
 
 from qalam.functions import hashing as hx
-from qalam.functions import isri
+from qalam.functions import text as tx
+from qalam.functions.isri import isri_stem, stem_words
 from qalam.operators import corpus as co
 from qalam.plans import model_jobs as mj
 from qalam.plans import text_jobs as tj
 from qalam.sources import tables
 
 
-def test_murmur3_known_vectors():
-    # Published MurmurHash3 x86 32-bit test vectors (seed 0), as signed integers.
-    assert hx.murmur3_32(b"", 0) == 0
-    assert hx.murmur3_32(b"", 1) == 0x514E28B7
-    assert hx.murmur3_32(b"hello", 0) == 0x248BFA47
-    assert hx.murmur3_32(b"The quick brown fox jumps over the lazy dog", 0) == 0x2E4FF723
+def test_words_left_whole_and_stemmed():
+    stems = {"يمكن": "يمكن", "كانت": "كانت", "عليها": "عليها", "والتي": "والتي", "الدراسة": "درس", "المكتبات": "كتب"}
+    assert {word: isri_stem(word) for word in stems} == stems
 
 
-def test_word_bucket_matches_hashing_tf(spark):
-    tf = HashingTF(numFeatures=hx.NUM_BUCKETS)
-    # Lengths 0 to 9 in ASCII and two-byte Arabic letters, so every tail length occurs.
-    words = ["", "a", "ab", "abc", "abcd", "abcde", "the", "كتب", "مكتبة", "المكتبات", "ـ", "٣٤", "،"]
-    words += ["ب" * n for n in range(1, 10)]
-    for w in words:
-        assert hx.word_bucket(w) == tf.indexOf(w), w
+def test_text_of_stop_words_only_has_one_empty_word(spark):
+    texts = spark.createDataFrame([(1, "في من"), (2, "في كتاب"), (3, "")], "row_id long, abstract_text string")
+    stop = spark.createDataFrame([("في",), ("من",), (None,)], "word string")
+    words = {r.row_id: r.words for r in co.with_clean_words(texts, stop).collect()}
+    assert words == {1: [""], 2: ["كتاب"], 3: [""]}
+
+
+def test_separator_before_a_final_line_end(spark):
+    for end in "\x85\u2028\u2029":
+        text = spark.createDataFrame([(f"a {end}",)], "t string")
+        assert text.select(tx.ascii_tokenize("t")).first()[0] == ["a", end]
 
 
 def test_isri_short_words_unchanged_and_stems_shrink():
     for w in ["", "ب", "من", "كتب"]:
-        assert isri.isri_stem(w) == w
+        assert isri_stem(w) == w
     for w in ["المكتبات", "يكتبون", "والمعلمين", "استخدام", "مدرسة", "بالكتاب"]:
-        stem = isri.isri_stem(w)
+        stem = isri_stem(w)
         assert 0 < len(stem) <= len(w)
-        assert isri.isri_stem(w) == stem
-    assert isri.stem_words(None) is None
-    assert isri.stem_words("") == ""
-    assert isri.stem_words("من  كتب").split(" ") == ["من", "", "كتب"]
+        assert isri_stem(w) == stem
+    assert stem_words(None) is None
+    assert stem_words("") == ""
+    assert stem_words("من  كتب").split(" ") == ["من", "", "كتب"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -50,7 +54,7 @@ def test_stem_corpus_matches_per_word_stemming(spark, folder, sf0001, odd):
     rows = tj.stem_corpus(spark, base).collect()
     assert rows
     for r in rows:
-        assert r.text_stem == isri.stem_words(r.text_nostop)
+        assert r.text_stem == stem_words(r.text_nostop)
         assert len(r.text_stem.split(" ")) == len(r.text_nostop.split(" "))
     nostop = {r.row_id: r.text_nostop for r in tj.remove_stopwords(spark, base).collect()}
     assert nostop == {r.row_id: r.text_nostop for r in rows}
@@ -69,12 +73,9 @@ def test_hashed_term_counts_match_hashing_tf(spark, folder, sf0001, odd):
     for r in mj.hashed_term_counts(spark, base).collect():
         got.setdefault(r.row_id, {})[r.bucket] = r["count"]
     corpus = tables.corpus_rows(spark, base).select("row_id", "abstract_text")
-    words = co.with_clean_words(corpus, tables.stopwords(spark, base), out_col="words", key_cols=["row_id"])
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=hx.NUM_BUCKETS).transform(words)
-    want = {}
-    for r in tf.collect():
-        vec = r.tf.toArray()
-        want[r.row_id] = {int(i): int(vec[i]) for i in r.tf.indices}
+    words = co.with_clean_words(corpus, tables.stopwords(spark, base), out_col="words")
+    bucket = cache(HashingTF(numFeatures=hx.NUM_BUCKETS).indexOf)
+    want = {r.row_id: dict(Counter(map(bucket, r.words))) for r in words.collect()}
     assert got == want
 
 
@@ -83,7 +84,7 @@ def test_idf_weights_match_mllib_idf_on_training_documents(spark, sf001):
     assert sorted(got) == list(range(hx.NUM_BUCKETS))
     corpus = tables.corpus_rows(spark, sf001).select("row_id", "parent_id", "abstract_text")
     train = co.with_split(co.documents(corpus)).where("set = 'train'").select("row_id", "abstract_text")
-    words = co.with_clean_words(train, tables.stopwords(spark, sf001), out_col="words", key_cols=["row_id"])
+    words = co.with_clean_words(train, tables.stopwords(spark, sf001), out_col="words")
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=hx.NUM_BUCKETS).transform(words)
     model = IDF(inputCol="tf", minDocFreq=0).fit(tf)
     n = model.numDocs
