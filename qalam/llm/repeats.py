@@ -39,7 +39,7 @@ GRAM = 32
 LATER = (32, 64, WINDOW - GRAM)
 BLOCK = 1 << 18
 PLACE = np.uint64((1 << 20) - 1)
-FLUSH = 2_000_000
+FLUSH = 500_000
 SINGLE, SEVERAL, OPEN, REPEAT = range(4)
 
 _rng = np.random.default_rng(99)
