@@ -61,7 +61,7 @@ def differing_paragraphs(pairs: DataFrame) -> DataFrame:
         failed = tried.where("found is null")
         if failed.isEmpty():
             return reduce(DataFrame.union, settled).groupBy("pair").agg(F.sum("found").alias("differing"))
-        again = [F.transform(c, lambda d, seed=level: F.xxhash64(d, F.lit(seed))).alias(c) for c in "ab"]
+        again = [F.expr(f"transform({c}, d -> xxhash64(d, {level}))").alias(c) for c in "ab"]
         parts = failed.select("pair", *again, F.explode(F.array(*map(F.lit, range(SPLIT)))).alias("part"))
         pairs = parts.select("pair", *[F.expr(f"filter({c}, d -> (d & {SPLIT - 1}L) = part)").alias(c) for c in "ab"])
 
