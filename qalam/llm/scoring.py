@@ -1,51 +1,119 @@
 """Language-model scores of documents by stupid backoff.
 
-Counts of words and word pairs over the whole corpus are tables partitioned by
-the n-gram's hash.  Each document's n-grams are exploded, joined to those
-tables and summed per document.  A pair that occurs at least MIN_COUNT times
-scores count(pair) / count(first word); a rarer one backs off to the second
-word's share of all words, times BACKOFF.
+A pair of words that occurs at least MIN_COUNT times in the corpus scores
+count(pair) / count(first word as a first word); a rarer one backs off to the
+second word's share of all words, times BACKOFF.
+
+Counts are tables partitioned by the n-gram's hash, joined to the n-grams of
+the documents and summed per document.  A row per n-gram of every document
+would take several times the corpus on disk, so n-grams travel packed:
+documents are dealt into blocks, a block sends each of its distinct n-grams
+once, in arrays by hash range, and gets their corpus counts back in the same
+order.  A very common n-gram so costs one entry per block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qalam.llm.common import read_documents
 
 BACKOFF = 0.4
 MIN_COUNT = 2
+BLOCK_CHARS = 1 << 20
+
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_START, _SINGLE = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+
 
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
 
-def word_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Hashed pairs of each document with their number: (id, first, second, pair, n).
 
-    A document's first word is paired with the hash of the empty word.
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    """The elements of all lists of a column, end to end."""
+    return np.concatenate([np.zeros(0, np.int64), *[c.flatten().to_numpy(zero_copy_only=False) for c in lists.chunks]])
+
+
+class BlockGrams:
+    """The distinct n-grams of a block of documents, in the order of their hashes.
+
+    ``places`` finds the n-grams of each word: its pair, the word before it as a
+    first word, and the word itself.  Last comes the empty n-gram, which occurs once per word.
     """
-    words = docs.select(F.col(id_col).alias("id"), F.expr(
-        f"transform(regexp_extract_all(lower({text_col}), '[\\\\p{{L}}\\\\p{{N}}]+', 0), w -> xxhash64(w))").alias("words"))
-    words = words.where(F.size("words") > 0)
-    shifted = words.select("id", F.explode(F.expr(
-        "zip_with(concat(array(xxhash64('')), slice(words, 1, size(words) - 1)), words, (a, b) -> struct(a as first, b as second))")).alias("pair"))
-    return shifted.groupBy("id", "pair.first", "pair.second").agg(F.count("*").alias("n")).withColumn("pair", F.xxhash64("first", "second"))
+
+    def __init__(self, docs: pa.Table):
+        self.n_words = np.concatenate([np.zeros(0, np.int64), *[np.diff(c.offsets.to_numpy()) for c in docs["words"].chunks]]).astype(np.int64)
+        words = _flat(docs["words"]).astype(np.int64).view(np.uint64)
+        before = np.insert(words, 0, 0)[:len(words)]
+        begins = np.cumsum(self.n_words) - self.n_words
+        before[begins[self.n_words > 0]] = 0
+        keys = np.concatenate([_mix(_mix(before) * _FACTOR + words), _mix(before ^ _START), _mix(words ^ _SINGLE), np.zeros(1, np.uint64)])
+        self.hashes, places, self.counts = np.unique(keys, return_inverse=True, return_counts=True)
+        self.counts[places[-1]] = len(words)
+        self.places = places[:-1].reshape(3, -1)
+
+
+def send_grams(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """Function giving a block's distinct n-grams and their counts, an array for each range of hashes."""
+    def run(docs: pa.Table) -> pa.Table:
+        grams = BlockGrams(docs)
+        bucket = ((grams.hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        starts = np.flatnonzero(np.insert(bucket[1:] != bucket[:-1], 0, True))
+        offsets = pa.array(np.append(starts, len(bucket)), pa.int32())
+        return pa.table({
+            "block": pa.array(np.full(len(starts), docs["block"][0].as_py()), pa.int64()),
+            "bucket": pa.array(bucket[starts].astype(np.int64)),
+            "hashes": pa.ListArray.from_arrays(offsets, pa.array(grams.hashes.view(np.int64))),
+            "counts": pa.ListArray.from_arrays(offsets, pa.array(grams.counts, pa.int32())),
+        })
+    return run
+
+
+def count_bucket(sent: pa.Table) -> pa.Table:
+    """Corpus counts of a range of hashes, in the arrays' own order."""
+    _, places = np.unique(_flat(sent["hashes"]), return_inverse=True)
+    totals = np.bincount(places, _flat(sent["counts"])).astype(np.int64)[places]
+    sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in sent["hashes"].chunks])
+    offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+    return pa.table({"block": sent["block"], "bucket": sent["bucket"], "totals": pa.ListArray.from_arrays(offsets, pa.array(totals))})
+
+
+def score_block(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """Mean log score of each document of a block, from the corpus counts of its n-grams."""
+    grams = BlockGrams(docs)
+    totals = _flat(known.sort_by("bucket")["totals"])
+    pair, start, single = totals[grams.places]
+    all_words = totals[np.searchsorted(grams.hashes, np.uint64(0))]
+    logs = np.log(np.where(pair >= MIN_COUNT, pair / start, BACKOFF * single / all_words))
+    sums = np.bincount(np.repeat(np.arange(len(grams.n_words)), grams.n_words), logs, len(grams.n_words))
+    none = grams.n_words == 0
+    return pa.table({"id": docs["id"], "n_words": pa.array(grams.n_words), "score": pa.array(sums / np.maximum(grams.n_words, 1), mask=none)})
 
 
 def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_words, score): the mean log score of a document's words; null if it has none."""
-    pairs = word_pairs(docs, id_col, text_col)
-    words = pairs.groupBy(F.col("second").alias("word")).agg(F.sum("n").alias("count"))
-    starts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("count"))
-    often = pairs.groupBy("pair").agg(F.sum("n").alias("pair_count")).where(F.col("pair_count") >= MIN_COUNT)
-    total = docs.sparkSession.createDataFrame([(words.agg(F.sum("count")).first()[0] or 0,)], "total long")
-    known = pairs.join(often, "pair", "left")
-    needed = known.select("id", "n", "pair_count", F.coalesce(F.when(F.col("pair_count").isNotNull(), F.col("first")), F.col("second")).alias("word"))
-    as_context = needed.where("pair_count is not null").join(starts, "word").select("id", "n", F.log(F.col("pair_count") / F.col("count")).alias("log_score"))
-    alone = needed.where("pair_count is null").join(words, "word").join(F.broadcast(total)) \
-        .select("id", "n", F.log(BACKOFF * F.col("count") / F.col("total")).alias("log_score"))
-    sums = as_context.union(alone).groupBy("id").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("log_score")).alias("sum"))
-    return docs.select(F.col(id_col).alias("id")).join(sums, "id", "left") \
-        .select(F.col("id").alias(id_col), F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("sum") / F.col("n_words")).alias("score"))
+    """(id, n_words, score): the mean log score of a document's words.
+
+    Null texts and texts without words have no words and a null score.
+    Repeated rows are scored each.
+    """
+    chars = docs.agg(F.sum(F.length(text_col).cast("long"))).first()[0] or 0
+    blocks = chars // BLOCK_CHARS + 1
+    block = F.pmod(F.xxhash64(id_col), F.lit(blocks))
+    hashed = "transform(regexp_extract_all(lower(coalesce(text, '')), '[\\\\p{L}\\\\p{N}]+', 0), w -> xxhash64(w))"
+    placed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), block.alias("block")).repartition("block") \
+        .select("id", "block", F.expr(hashed).alias("words"))
+    sent = placed.groupBy("block").applyInArrow(send_grams(blocks), "block long, bucket long, hashes array<long>, counts array<int>")
+    known = sent.groupBy("bucket").applyInArrow(count_bucket, "block long, bucket long, totals array<long>")
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_words", T.LongType()), T.StructField("score", T.DoubleType())])
+    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score_block, schema).withColumnRenamed("id", id_col)
 
 
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
