@@ -26,7 +26,7 @@ from qalam.llm.common import read_documents
 
 BACKOFF = 0.4
 MIN_COUNT = 2
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 22
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _START, _SINGLE = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
