@@ -9,7 +9,8 @@ the documents and summed per document.  A row per n-gram of every document
 would take several times the corpus on disk, so n-grams travel packed:
 documents are dealt into blocks, a block sends each of its distinct n-grams
 once, in arrays by hash range, and gets their corpus counts back in the same
-order.  A very common n-gram so costs one entry per block.
+order.  A very common n-gram so costs one entry per block.  The range stands for
+a hash's high bits, so only its SENT_BYTES low bytes are sent.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from qalam.llm.common import read_documents
 BACKOFF = 0.4
 MIN_COUNT = 2
 BLOCK_CHARS = 1 << 22
+SENT_BYTES = 6
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _START, _SINGLE = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -67,11 +69,13 @@ def send_grams(buckets: int) -> Callable[[pa.Table], pa.Table]:
         grams = BlockGrams(docs)
         bucket = ((grams.hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         starts = np.flatnonzero(np.insert(bucket[1:] != bucket[:-1], 0, True))
+        ends = np.append(starts[1:], len(bucket))
         offsets = pa.array(np.append(starts, len(bucket)), pa.int32())
+        low = grams.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes()
         return pa.table({
             "block": pa.array(np.full(len(starts), docs["block"][0].as_py()), pa.int64()),
             "bucket": pa.array(bucket[starts].astype(np.int64)),
-            "hashes": pa.ListArray.from_arrays(offsets, pa.array(grams.hashes.view(np.int64))),
+            "hashes": pa.array([low[a * SENT_BYTES:b * SENT_BYTES] for a, b in zip(starts, ends, strict=True)], pa.binary()),
             "counts": pa.ListArray.from_arrays(offsets, pa.array(grams.counts, pa.int32())),
         })
     return run
@@ -79,9 +83,11 @@ def send_grams(buckets: int) -> Callable[[pa.Table], pa.Table]:
 
 def count_bucket(sent: pa.Table) -> pa.Table:
     """Corpus counts of a range of hashes, in the arrays' own order."""
-    _, places = np.unique(_flat(sent["hashes"]), return_inverse=True)
+    low = np.frombuffer(b"".join(sent["hashes"].to_pylist()), np.uint8).reshape(-1, SENT_BYTES)
+    hashes = np.pad(low, ((0, 0), (0, 8 - SENT_BYTES))).view("<u8").ravel()
+    _, places = np.unique(hashes, return_inverse=True)
     totals = np.bincount(places, _flat(sent["counts"])).astype(np.int64)[places]
-    sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in sent["hashes"].chunks])
+    sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in sent["counts"].chunks])
     offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
     return pa.table({"block": sent["block"], "bucket": sent["bucket"], "totals": pa.ListArray.from_arrays(offsets, pa.array(totals))})
 
@@ -110,7 +116,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hashed = "transform(regexp_extract_all(lower(coalesce(text, '')), '[\\\\p{L}\\\\p{N}]+', 0), w -> xxhash64(w))"
     placed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), block.alias("block")).repartition("block") \
         .select("id", "block", F.expr(hashed).alias("words"))
-    sent = placed.groupBy("block").applyInArrow(send_grams(blocks), "block long, bucket long, hashes array<long>, counts array<int>")
+    sent = placed.groupBy("block").applyInArrow(send_grams(blocks), "block long, bucket long, hashes binary, counts array<int>")
     known = sent.groupBy("bucket").applyInArrow(count_bucket, "block long, bucket long, totals array<long>")
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("n_words", T.LongType()), T.StructField("score", T.DoubleType())])
     return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score_block, schema).withColumnRenamed("id", id_col)
