@@ -5,6 +5,8 @@ All operators are ``DataFrame -> DataFrame`` with column names as parameters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,27 +63,39 @@ def with_split(df: DataFrame, key_col: str = "parent_id", out_col: str = "set",
 
 
 def flatten_wide(wide: DataFrame, generators: tuple[str, ...] = GENERATORS,
-                 id_col: str = "row_id") -> DataFrame:
+                 id_col: str = "row_id", carried: tuple[str, ...] = ()) -> DataFrame:
     """Wide source to long corpus.
 
     Emits the human text of every wide row (label 1), even when it is null,
     and one label-0 row per generator column that exists and is not null.
     Texts are copied exactly.  Columns: wide_row_id, abstract_text,
-    source_split, generated_by, label.
+    source_split, generated_by, label; ``carried`` ones follow the first.
     """
     present = [g for g in generators if f"{g}_generated_abstract" in wide.columns]
     cols = {"human": "original_abstract", **{g: f"{g}_generated_abstract" for g in present}}
     long = wide.select(
-        F.col(id_col).alias("wide_row_id"), "source_split",
+        F.col(id_col).alias("wide_row_id"), "source_split", *carried,
         F.explode(F.array(*[F.struct(F.lit(name).alias("generated_by"), F.col(c).alias("abstract_text"))
                             for name, c in cols.items()])).alias("__v"))
     long = long.where((F.col("__v.generated_by") == "human") | F.col("__v.abstract_text").isNotNull())
     return long.select(
-        "wide_row_id", F.col("__v.abstract_text").alias("abstract_text"), "source_split",
+        "wide_row_id", *carried, F.col("__v.abstract_text").alias("abstract_text"), "source_split",
         F.col("__v.generated_by").alias("generated_by"),
         F.when(F.col("__v.generated_by") == "human", F.lit(1)).otherwise(F.lit(0)).cast("long").alias("label"))
 
 
+def merge_splits(splits: dict[str, DataFrame], generators: tuple[str, ...] = GENERATORS) -> DataFrame:
+    """Separately stored wide tables, by split name, as one long corpus.
+
+    Columns are matched by name, and a generator column that a table lacks
+    acts like one full of nulls.  Columns: those of ``flatten_wide`` and
+    abstract_id, which links a human text to its rewrites across splits.
+    """
+    tagged = [flatten_wide(wide.withColumn("source_split", F.lit(name)), generators, carried=("abstract_id",))
+              for name, wide in splits.items()]
+    return reduce(DataFrame.unionByName, tagged)
+
+
 def with_clean_words(df: DataFrame, stop_df: DataFrame, text_col: str = "abstract_text",
                      out_col: str = "words") -> DataFrame:
     """Add the normalized words of the text minus the stop list; '' words included.

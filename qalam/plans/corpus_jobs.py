@@ -175,6 +175,14 @@ def ingest_wide_abstracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.read_back(spark, path, LONG_CORPUS_SCHEMA, expected_rows=written)
 
 
+def store_merged_splits(spark: SparkSession, splits: dict[str, DataFrame]) -> DataFrame:
+    """Join separately stored split tables into the long corpus, store it as Parquet, return the stored table."""
+    long = co.merge_splits(splits)
+    path = fresh_dir(spark, "merged_splits")
+    written = files.write_parquet(long, path, mode="overwrite")
+    return files.read_back(spark, path, long.schema, expected_rows=written)
+
+
 # ---------------------------------------------------------- clean_corpus_store
 
 CLEAN_CORPUS_SCHEMA = T.StructType([

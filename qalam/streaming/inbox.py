@@ -127,22 +127,16 @@ def malformed(lines: DataFrame) -> DataFrame:
     return with_parsed(lines).where(F.col("kind") == "malformed").select(*LINE_COLS)
 
 
-def append_parquet(df: DataFrame, sink_dir: str, checkpoint_dir: str, name: str | None = None,
-                   drain: bool = True, processing_time: str | None = None) -> StreamingQuery:
+def append_parquet(df: DataFrame, sink_dir: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Start appending a streaming frame to a Parquet sink with a checkpoint.
 
-    With ``drain`` the query takes every file present (in bounded
-    micro-batches) and stops; otherwise it runs on a processing-time trigger.
+    With an interval (``every``) the query runs until it is stopped; without
+    one it takes every file present, in bounded micro-batches, and stops.
     """
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
-    if name:
-        writer = writer.queryName(name)
-    if drain:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start(sink_dir)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start(sink_dir)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:

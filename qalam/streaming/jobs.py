@@ -2,7 +2,7 @@
 
 Every job drains the files present in the inbox in bounded micro-batches
 (``availableNow``) and stops, which is how a scheduled streaming job runs;
-the same plans run continuously with ``drain=False``.  Each job writes its
+``follow_inbox`` keeps watching until its caller stops it.  Each job writes its
 records to a Parquet sink and its malformed lines to a quarantine sink, both
 with their own checkpoints under one output folder:
 
@@ -21,6 +21,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from qalam.functions import text as tx
 from qalam.operators import models as mo
@@ -75,18 +76,33 @@ class InboxOutput:
 
 
 def _run(spark: SparkSession, inbox_dir: str, out: InboxOutput, to_rows, schema: T.StructType,
-         max_files_per_trigger: int | None, names_root: str | None, drain: bool = True) -> DataFrame:
-    """Start the record and quarantine streams, wait for them, and read the records sink back."""
-    lines = ib.split_lines(ib.watch_inbox(spark, inbox_dir, names_root, max_files_per_trigger))
-    rows = to_rows(ib.records(lines))
-    main = ib.append_parquet(rows, out.records, out.checkpoint("records"), drain=drain)
-    aside = ib.append_parquet(ib.malformed(lines), out.quarantine, out.checkpoint("quarantine"), drain=drain)
-    if not drain:
-        return rows
-    ib.run_to_end(main, aside)
+         max_files_per_trigger: int | None, names_root: str | None) -> DataFrame:
+    """Take every file present, wait for the streams to end, and read the records sink back."""
+    ib.run_to_end(*_start(spark, inbox_dir, out, to_rows, max_files_per_trigger, names_root))
     return spark.read.schema(schema).parquet(out.records)
 
 
+def _start(spark: SparkSession, inbox_dir: str, out: InboxOutput, to_rows, max_files_per_trigger: int | None,
+           names_root: str | None, every: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the record and quarantine streams; without an interval they end when the inbox is drained."""
+    lines = ib.split_lines(ib.watch_inbox(spark, inbox_dir, names_root, max_files_per_trigger))
+    return (ib.append_parquet(to_rows(ib.records(lines)), out.records, out.checkpoint("records"), every),
+            ib.append_parquet(ib.malformed(lines), out.quarantine, out.checkpoint("quarantine"), every))
+
+
+def follow_inbox(spark: SparkSession, inbox_dir: str, out_dir: str, every: str = "5 seconds",
+                 detector_path: str | None = None, max_files_per_trigger: int | None = None,
+                 names_root: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Watch the inbox until stopped, looking for new files at the given interval.
+
+    Appends records, or their scores if a saved detector is given.  Returns
+    the running record and quarantine streams; call ``stop()`` on both to end
+    them.  A later run on the same ``out_dir`` goes on where they stopped.
+    """
+    to_rows = scoring(PipelineModel.load(detector_path)) if detector_path else (lambda df: df)
+    return _start(spark, inbox_dir, InboxOutput(out_dir), to_rows, max_files_per_trigger, names_root, every)
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The malformed lines a streaming job set aside."""
     return spark.read.schema(LINES_SCHEMA).parquet(InboxOutput(out_dir).quarantine)

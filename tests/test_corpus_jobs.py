@@ -168,3 +168,14 @@ def test_report_equals_its_sections_computed_one_by_one(spark, folder):
     want = sorted(_report_from_jobs(spark, base).collect(), key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_split_tables_merge_whatever_their_columns(spark):
+    title = spark.createDataFrame([(1, 7, "human", None, "x")],
+                                  "row_id long, abstract_id long, original_abstract string, allam_generated_abstract string, jais_generated_abstract string")
+    polish = spark.createDataFrame([("y", None, 7, 2)], "openai_generated_abstract string, original_abstract string, abstract_id long, row_id long")
+    rows = cj.store_merged_splits(spark, {"from_title": title, "by_polishing": polish}).collect()
+    found = {(r.wide_row_id, r.generated_by): (r.abstract_id, r.abstract_text, r.source_split, r.label) for r in rows}
+    assert len(rows) == 4 and found == {
+        (1, "human"): (7, "human", "from_title", 1), (1, "jais"): (7, "x", "from_title", 0),
+        (2, "human"): (7, None, "by_polishing", 1), (2, "openai"): (7, "y", "by_polishing", 0)}

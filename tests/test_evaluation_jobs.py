@@ -17,6 +17,7 @@ ORACLE_JOBS = [
     (ej.roc_curve, ej.ROC_CURVE_SQL),
     (ej.roc_auc_trapezoid, ej.ROC_AUC_TRAPEZOID_SQL),
     (ej.threshold_metrics, ej.THRESHOLD_METRICS_SQL),
+    (ej.detector_calibration, ej.CALIBRATION_SQL),
     (ej.detection_by_generator, ej.DETECTION_BY_GENERATOR_SQL),
     (ej.detection_by_source_split, ej.DETECTION_BY_SOURCE_SPLIT_SQL),
 ]

@@ -78,6 +78,26 @@ def test_batch_size_does_not_change_records(spark, folder):
     assert one.exceptAll(all_at_once).count() == 0 and all_at_once.exceptAll(one).count() == 0
 
 
+def test_following_takes_new_files_until_stopped(spark, folder):
+    inbox, out = f"{folder}/inbox", f"{folder}/out"
+    _write(inbox, "a.json", FILE_A, 1_700_000_000)
+    streams = jobs.follow_inbox(spark, inbox, out, every="1 second")
+    try:
+        for stream in streams:
+            stream.processAllAvailable()
+        _write(inbox, "b.json", FILE_B, 1_700_000_100)
+        for stream in streams:
+            stream.processAllAvailable()
+        assert all(stream.isActive for stream in streams)
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert spark.read.parquet(f"{out}/records").count() == 4
+    assert jobs.read_quarantine(spark, out).count() == 2
+    _write(inbox, "c.json", FILE_C, 1_700_000_200)
+    assert jobs.parse_inbox(spark, inbox, out).count() == 5
+
+
 def test_stream_features(spark, folder):
     inbox = f"{folder}/inbox"
     _write(inbox, "a.json", FILE_A, 1_700_000_000)
