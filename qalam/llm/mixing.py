@@ -19,7 +19,7 @@ from qalam.llm.common import read_documents
 
 CYCLE = 1000
 BLOCK_ROWS = 64
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 4_000
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source", power: float = 0.5) -> dict[str | None, float]:
