@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalam.llm.common import stored
 
 
+PARTS = 64
+
+
+def _with_root(edges: DataFrame) -> DataFrame:
+    """Add the smallest node at or next to ``a`` (root) to every edge.
+
+    A node's edges are handled in up to PARTS groups, so a hub that a third of
+    all nodes link to does not land in one task.
+    """
+    parts = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    lows = parts.groupBy("a", "part").agg(F.min("b").alias("low"))
+    root = F.least(F.min("low").over(Window.partitionBy("a")), F.col("a"))
+    return parts.join(lows.select("a", "part", root.alias("root")), ["a", "part"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
-    both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    return both.join(least, "a").where("b > a").select("b", "root").toDF("a", "b")
+    return _with_root(edges.union(edges.select("b", "a"))).where("b > a").select("b", "root").toDF("a", "b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("root"))
-    return down.join(least, "a").where("b <> root").select("b", "root").union(least).toDF("a", "b")
+    node = F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b"))
+    return _with_root(down).select(node, "root").toDF("a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -80,28 +80,38 @@ def file_links(files: pd.Series) -> pd.Series:
     return pd.Series([[{"a": a, "b": b} for a, b in links_within(np.asarray(file, np.int64))] for file in files])
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint and group of every row: id, fingerprint (16 hex digits), component_id.
-
-    component_id is the smallest id that can be reached over links, the row's
-    own included.  A null text counts as empty; texts without words have
-    fingerprint zero and are linked like any other.
-    """
+def with_fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every row as (id, print), its fingerprint as a signed number."""
     fingerprint_of = F.pandas_udf(fingerprints, "long")
+    return stored(docs.select(F.col(id_col).alias("id"), fingerprint_of(F.col(text_col)).alias("print")), "simhash")
+
+
+def grouped_fingerprints(prints: DataFrame) -> DataFrame:
+    """Every distinct fingerprint with the smallest id that has it (first) and its group's smallest fingerprint (root)."""
     links_of = F.pandas_udf(file_links, "array<struct<a:long,b:long>>")
-    prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint_of(F.col(text_col)).alias("print")), "simhash")
     distinct = prints.groupBy("print").agg(F.min("id").alias("first"))
     masks = [sum(0xFF << 8 * byte for byte in kept) for kept in combinations(range(8), 8 - MAX_BITS)]
     masks = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
-    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filed = distinct.repartition(spread, "print").select("print", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask"))
     files = filed.groupBy("mask", F.col("print").bitwiseAND(F.col("mask")).alias("key")) \
         .agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
     links = files.select(F.explode(links_of("prints")).alias("link")).select("link.a", "link.b")
     roots = connected_components(links)
-    grouped = distinct.join(roots, distinct["print"] == roots["node"], "left") \
+    return distinct.join(roots, distinct["print"] == roots["node"], "left") \
         .select("print", "first", F.coalesce("root", "print").alias("root"))
-    smallest = grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("component_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Fingerprint and group of every row: id, fingerprint (16 hex digits), component_id.
+
+    component_id is the smallest id that can be reached over links, the row's
+    own included.  A null text counts as empty; texts without words have
+    fingerprint zero and are linked like any other.
+    """
+    prints = with_fingerprints(docs, id_col, text_col)
+    grouped = grouped_fingerprints(prints)
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = grouped.join(smallest, "root").select("print", "component_id")
     return prints.join(groups, "print").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -113,5 +123,6 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
+    grouped = grouped_fingerprints(with_fingerprints(docs, "doc_id", "text"))
+    kept = grouped.groupBy("root").agg(F.min("first").alias("doc_id")).select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
