@@ -16,7 +16,7 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def idf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- workspace
 
-DOC_COLS = ["row_id", "label", "set", "abstract_text"]
+DOC_COLS = ["row_id", "label", "set", "abstract_text", "parent_id", "generated_by"]
 
 
 class Workspace:
@@ -100,9 +100,8 @@ class Workspace:
     def documents(self) -> DataFrame:
         """Deduplicated documents with label (int) and set."""
         corpus = tables.corpus_rows(self.spark, self.base_dir).select(
-            "row_id", "parent_id", "abstract_text", "label")
-        docs = co.with_split(co.documents(corpus))
-        return docs.select("row_id", F.col("label").cast("int").alias("label"), "set", "abstract_text")
+            "row_id", "parent_id", "abstract_text", "label", "generated_by")
+        return co.with_split(co.documents(corpus)).withColumn("label", F.col("label").cast("int")).select(*DOC_COLS)
 
     def text_table(self) -> DataFrame:
         """Documents after cleaning, stylometry and hashing, written once."""
@@ -164,6 +163,13 @@ class Workspace:
                 self._models[key] = (type(model).load(path), seconds)
         return self._models[key]
 
+    def fitted_on(self, text: DataFrame, name: str, overrides: dict | None = None) -> PipelineModel:
+        """IDF, assembler and classifier fitted together on chosen rows of a text table, saved and loaded back."""
+        stages = [fe.idf_stage(), fe.assembler(), mo.make_classifier(name, overrides)]
+        path = f"{self.root}/models/{name}-{uuid.uuid4().hex}"
+        Pipeline(stages=stages).fit(text).write().save(path)
+        return PipelineModel.load(path)
+
     def scores(self, name: str, eval_set: str) -> DataFrame:
         """row_id, label, score, prediction of the fitted model on one set."""
         model, _ = self.fitted(name)

@@ -51,10 +51,17 @@ STOPWORDS_SCHEMA = T.StructType([
     T.StructField("lang", T.StringType()),
 ])
 
+INBOX_ORIGINS_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("generated_by", T.StringType()),
+])
+
 SCHEMAS = {
     "corpus_rows": CORPUS_ROWS_SCHEMA,
     "wide_abstracts": WIDE_ABSTRACTS_SCHEMA,
     "inbox_lines": INBOX_LINES_SCHEMA,
+    "inbox_origins": INBOX_ORIGINS_SCHEMA,
     "predictions": PREDICTIONS_SCHEMA,
     "stopwords": STOPWORDS_SCHEMA,
 }
@@ -85,6 +92,11 @@ def inbox_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "inbox_lines")
 
 
+def inbox_origins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The producers' register of who wrote each inbox line."""
+    return read_table(spark, base_dir, "inbox_origins")
+
+
 def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored classifier scores of held-out corpus rows."""
     return read_table(spark, base_dir, "predictions")

@@ -37,6 +37,8 @@ LINES_SCHEMA = T.StructType([
 
 RECORDS_SCHEMA = T.StructType(LINES_SCHEMA.fields[:3] + ib.RECORD_SCHEMA.fields)
 
+ARRIVALS_SCHEMA = T.StructType(LINES_SCHEMA.fields[:3] + [T.StructField("kind", T.StringType())])
+
 FEATURES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -71,6 +73,10 @@ class InboxOutput:
     def quarantine(self) -> str:
         return f"{self.out_dir}/quarantine"
 
+    @property
+    def arrivals(self) -> str:
+        return f"{self.out_dir}/arrivals"
+
     def checkpoint(self, sink: str) -> str:
         return f"{self.out_dir}/_checkpoints/{sink}"
 
@@ -103,6 +109,35 @@ def follow_inbox(spark: SparkSession, inbox_dir: str, out_dir: str, every: str =
     return _start(spark, inbox_dir, InboxOutput(out_dir), to_rows, max_files_per_trigger, names_root, every)
 
 
+def arrivals(lines: DataFrame) -> DataFrame:
+    """Every inbox line with its kind: record, empty or malformed."""
+    return ib.with_parsed(lines).select("file_name", "line_no", "written_at", "kind")
+
+
+def monitor_inbox(spark: SparkSession, inbox_dir: str, out_dir: str, detector_path: str, every: str = "5 seconds",
+                  names_root: str | None = None) -> tuple[StreamingQuery, ...]:
+    """Score the inbox live, as ``follow_inbox`` does, and log every arriving line for ``hourly_tally``.
+
+    Call ``stop()`` on each of the returned streams to end the monitor.
+    """
+    out = InboxOutput(out_dir)
+    lines = ib.split_lines(ib.watch_inbox(spark, inbox_dir, names_root))
+    log = ib.append_parquet(arrivals(lines), out.arrivals, out.checkpoint("arrivals"), every)
+    return log, *follow_inbox(spark, inbox_dir, out_dir, every, detector_path, names_root=names_root)
+
+
+def hourly_tally(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Files, records, malformed lines, scored and flagged texts of a monitored inbox per hour of arrival."""
+    out = InboxOutput(out_dir)
+    scores = spark.read.schema(SCORES_SCHEMA).parquet(out.records).select("file_name", "line_no", "score")
+    lines = spark.read.schema(ARRIVALS_SCHEMA).parquet(out.arrivals).join(scores, ["file_name", "line_no"], "left")
+    per_file = lines.groupBy(F.date_trunc("hour", "written_at").alias("hour"), "file_name").agg(
+        F.count_if(F.col("kind") == "record").alias("records"), F.count_if(F.col("kind") == "malformed").alias("malformed"),
+        F.count("score").alias("scored"), F.count_if(F.col("score") <= 0.5).alias("flagged"))
+    return per_file.groupBy("hour").agg(
+        F.count("*").alias("files"), *[F.sum(c).alias(c) for c in ("records", "malformed", "scored", "flagged")])
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The malformed lines a streaming job set aside."""
     return spark.read.schema(LINES_SCHEMA).parquet(InboxOutput(out_dir).quarantine)
