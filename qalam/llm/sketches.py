@@ -1,11 +1,16 @@
 """Document fingerprints that tell how much two versions share.
 
-A text's paragraphs (lines) are hashed into an invertible Bloom lookup table:
-every digest is added to three cells that keep a count, the XOR of the digests
-and the XOR of their checksums.  Subtracting two tables cancels what the
-versions share, and peeling cells that hold a single digest recovers the rest.
-Where that fails the table was too small, and the comparison is repeated with
-four times the cells: four tables, each for a quarter of the digests.
+A text's passages are hashed into an invertible Bloom lookup table: every
+digest is added to three cells that keep a count, the XOR of the digests and
+the XOR of their checksums.  Subtracting two tables cancels what the versions
+share, and peeling cells that hold a single digest recovers the rest.  Longer
+texts get several tables, each for a part of the digests.  Where peeling fails
+a table was too small, and the comparison is repeated with four in its place.
+
+A passage ends with its line, and within a line after words that their hash
+picks, so an edit changes only the passages around it, however long the line.
+The first words of a text are cut more finely, which gives short texts several
+passages too.
 
 Everything is SQL functions over arrays, inside the executors' JVM.
 """
@@ -21,22 +26,32 @@ from qalam.llm.common import read_documents, stored
 
 ROUNDS = 8
 SPLIT = 4
-
-_SLOT = "shiftrightunsigned({d}, 8 + 4 * (c div 16)) & 15L = c % 16"
-_TABLE = """transform(sequence(0, 47), c -> aggregate(filter({digests}, d -> %s), array(0L, 0L, 0L),
-    (cell, d) -> array(cell[0] + 1L, cell[1] ^ d, cell[2] ^ xxhash64(d))))""" % _SLOT.format(d="d")
+TABLE_DIGESTS = 24
+FIRST_TABLES = 16
+
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and ideographs.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+_WORD = rf"(?:[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,24}})?[^\S\n]*\n?"
+_ENDS = "filter(transform(words, (w, i) -> if(endswith(w, '\n') or xxhash64(w) & if(i < 32, 3L, 31L) = 0L, i + 1, 0)), e -> e > 0)"
+_PASSAGES = f"""transform(array(regexp_extract_all(concat(coalesce(%s, ''), '\n'), r'{_WORD}', 0)), words ->
+    transform(array({_ENDS}), ends -> array_distinct(transform(ends, (e, i) ->
+        xxhash64(slice(words, coalesce(get(ends, i - 1), 0) + 1, e - coalesce(get(ends, i - 1), 0))))))[0])[0]"""
+
+_CELLS = "array(%s)" % ", ".join(f"struct({15 << shift}L as bits, {slot << shift}L as slot)" for shift in (8, 12, 16) for slot in range(16))
+_TABLE = f"""transform({_CELLS}, c -> aggregate(filter({{digests}}, d -> d & c.bits = c.slot), array(0L, 0L, 0L),
+    (cell, d) -> array(cell[0] + 1L, cell[1] ^ d, cell[2] ^ xxhash64(d))))"""
 _MINUS = "zip_with({a}, {b}, (x, y) -> array(x[0] - y[0], x[1] ^ y[1], x[2] ^ y[2]))"
 _PURE = "array_distinct(transform(filter(state.cells, x -> abs(x[0]) = 1L and xxhash64(x[1]) = x[2]), x -> array(x[0], x[1])))"
 _PEEL = """aggregate(sequence(1, %d), named_struct('cells', {cells}, 'found', 0L), (state, turn) ->
     aggregate(array(%s), state, (old, pure) -> if(size(pure) = 0, old, named_struct(
-        'cells', transform(old.cells, (cell, c) -> aggregate(filter(pure, p -> %s), cell,
+        'cells', zip_with(old.cells, %s, (cell, c) -> aggregate(filter(pure, p -> p[1] & c.bits = c.slot), cell,
             (x, p) -> array(x[0] - p[0], x[1] ^ p[1], x[2] ^ xxhash64(p[1])))),
-        'found', old.found + size(pure)))))""" % (ROUNDS, _PURE, _SLOT.format(d="p[1]"))
+        'found', old.found + size(pure)))))""" % (ROUNDS, _PURE, _CELLS)
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's lines; a null text is the empty text."""
-    return F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.xxhash64(line)))
+def passage_digests(text: str) -> Column:
+    """Distinct digests of the passages of a text column; a null text is the empty text."""
+    return F.expr(_PASSAGES % text)
 
 
 def lookup_table(digests: str) -> Column:
@@ -44,12 +59,20 @@ def lookup_table(digests: str) -> Column:
     return F.expr(_TABLE.format(digests=digests))
 
 
-def differing_paragraphs(pairs: DataFrame) -> DataFrame:
+def _dealt(pairs: DataFrame, tables: Column) -> DataFrame:
+    """The pairs with their digests dealt to a number of tables, a power of two, by their low bits."""
+    parts = pairs.withColumn("last", tables - 1).withColumn("part", F.explode(F.sequence(F.lit(0), "last")))
+    return parts.select("pair", *[F.expr(f"filter({c}, d -> (d & last) = part)").alias(c) for c in "ab"])
+
+
+def differing_passages(pairs: DataFrame) -> DataFrame:
     """How many digests each pair does not share: (pair, differing).
 
     ``pairs`` has a unique struct or value ``pair`` and digest arrays ``a`` and ``b``.
     """
     settled, level = [], 0
+    enough = [F.when(F.size("a") + F.size("b") <= n * TABLE_DIGESTS, n) for n in (1, 2, 4, 8)]
+    pairs = _dealt(pairs, F.coalesce(*enough, F.lit(FIRST_TABLES)))
     while True:
         tables = pairs.withColumn("left", lookup_table("a")).withColumn("right", lookup_table("b"))
         peeled = tables.select("pair", "a", "b", F.expr(_PEEL.format(cells=_MINUS.format(a="left", b="right"))).alias("peeled"))
@@ -62,8 +85,7 @@ def differing_paragraphs(pairs: DataFrame) -> DataFrame:
         if failed.isEmpty():
             return reduce(DataFrame.union, settled).groupBy("pair").agg(F.sum("found").alias("differing"))
         again = [F.expr(f"transform({c}, d -> xxhash64(d, {level}))").alias(c) for c in "ab"]
-        parts = failed.select("pair", *again, F.explode(F.array(*map(F.lit, range(SPLIT)))).alias("part"))
-        pairs = parts.select("pair", *[F.expr(f"filter({c}, d -> (d & {SPLIT - 1}L) = part)").alias(c) for c in "ab"])
+        pairs = _dealt(failed.select("pair", *again), F.lit(SPLIT))
 
 
 def following_ids(docs: DataFrame) -> DataFrame:
@@ -83,25 +105,27 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The edited version ends in the beginning of the next document in falling
     order of ids, in place of the last half.  Likeness is the share of
-    paragraph digests, of both versions together, that the two have in common.
+    passage digests, of both versions together, that the two have in common.
     """
     docs = read_documents(spark, base_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     follow = following_ids(docs)
     sizes = docs.select("doc_id", F.length("text").alias("n_chars"))
     wanted = follow.join(sizes, "doc_id").select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), F.expr("n_chars div 2").cast("int").alias("half"))
     ends = docs.join(wanted, "doc_id").select(F.col("before").alias("doc_id"), F.expr("substring(text, 1, half)").alias("ending"), "half",
-                                              paragraph_digests(F.col("text")).alias("next"))
+                                              passage_digests("text").alias("next"))
     n_chars = F.length("text").cast("long")
     edited = docs.join(ends, "doc_id").withColumn("n_chars", n_chars) \
         .withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars as int) - half), ending)"))
-    versions = stored(edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "next",
-                                    paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("changed")), "sketches")
+    digests = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "next",
+                            passage_digests("text").alias("own"), passage_digests("edited").alias("changed"))
+    name = lambda digests: F.md5(lookup_table(digests).cast("string"))
+    versions = stored(digests.select("*", name("own").alias("fingerprint"), name("changed").alias("edited_fingerprint"),
+                                     *[F.size(c).alias(f"n_{c}") for c in ("own", "changed", "next")]), "sketches")
     against = F.explode(F.array(F.struct(F.lit("edited").alias("kind"), F.col("changed").alias("b")), F.struct(F.lit("next").alias("kind"), F.col("next").alias("b"))))
     pairs = versions.select("doc_id", F.col("own").alias("a"), against.alias("other"))
-    differing = differing_paragraphs(pairs.select(F.struct("doc_id", "other.kind").alias("pair"), "a", "other.b"))
+    differing = differing_passages(pairs.select(F.struct("doc_id", "other.kind").alias("pair"), "a", "other.b"))
     counts = differing.groupBy("pair.doc_id").agg(*[F.max(F.when(F.col("pair.kind") == kind, F.col("differing"))).alias(f"d_{kind}") for kind in ("edited", "next")])
-    name = lambda digests: F.md5(lookup_table(digests).cast("string"))
-    likeness = lambda gone, digests: 1 - F.col(gone) / (F.size("own") + F.size(digests))
+    likeness = lambda gone, size: 1 - F.col(gone) / (F.col("n_own") + F.col(size))
     return versions.join(counts, "doc_id").select(
-        "doc_id", "n_chars", "edited_sha256", name("own").alias("fingerprint"), name("changed").alias("edited_fingerprint"),
-        likeness("d_edited", "changed").alias("near_edited"), likeness("d_next", "next").alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness("d_edited", "n_changed").alias("near_edited"), likeness("d_next", "n_next").alias("near_next"))

@@ -62,13 +62,24 @@ def test_neighbours_match_brute_force(spark):
     assert not {r.query_id for r in found} & set(odd)
 
 
-def test_differing_paragraphs_are_counted_exactly(spark):
+def test_differing_passages_are_counted_exactly(spark):
     sets = [(0, 0, 0), (1, 5, 5), (2, 40, 0), (3, 300, 200), (4, 1, 0)]
     pairs = spark.createDataFrame([(i, [f"{i}.{n}" for n in range(a)], [f"{i}.{n}" for n in range(b, b + 7)]) for i, a, b in sets],
                                   "pair long, a array<string>, b array<string>")
     hashed = pairs.select("pair", *[F.transform(c, lambda x: F.xxhash64(x)).alias(c) for c in "ab"])
     want = {r.pair: len(set(r.a) ^ set(r.b)) for r in pairs.collect()}
-    assert {r.pair: r.differing for r in sketches.differing_paragraphs(hashed).collect()} == want
+    assert {r.pair: r.differing for r in sketches.differing_passages(hashed).collect()} == want
+
+
+def test_a_long_line_shares_passages_with_its_edited_text(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    word = lambda first, n: "".join(chr(first + c) for c in rng.integers(0, 26, n))
+    texts = [" ".join(word(97, 5) for _ in range(2000)), " ".join(word(97, 5) for _ in range(60)), word(0x4E00, 400), word(97, 3000), None, ""]
+    spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in sketches.fingerprint_documents(spark, str(tmp_path)).collect()}
+    assert sorted(rows) == [*range(6)]
+    assert all(rows[i].near_edited > max(0.2, rows[i].near_next) for i in range(4))
+    assert rows[4].near_edited == rows[5].near_edited == 1
 
 
 def test_backoff_scores_match_direct_counts(spark):
