@@ -3,21 +3,22 @@
 Each source's rows form blocks.  Block k of a source with weight w is released
 at slot floor(k / w) and due by slot ceil((k + 1) / w); in every slot the
 released block with the earliest deadline goes next.  No source is then ever a
-whole block ahead of or behind its share.  With weights in multiples of
-1 / CYCLE the schedule repeats after CYCLE slots, so one short cycle is worked
-out and every block finds its slot by arithmetic.
+whole block ahead of or behind its share.  Weights are taken exactly as given,
+so nothing adds up over a long mix.  The schedule is worked out on the driver,
+one step for each block of rows, and joined to the rows by range.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalam.llm.common import read_documents
 
-CYCLE = 1000
 BLOCK_ROWS = 64
 ROWS_PER_RANGE = 4_000
 
@@ -28,30 +29,33 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", power: float =
     return {row["source"]: row["count"] ** power for row in counts}
 
 
-def turns_per_cycle(weights: dict[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Whole turns of each source in a cycle, by largest remainder; every source gets one at least."""
-    total = sum(weights.values())
-    exact = {s: max(1.0, w * cycle / total) for s, w in weights.items()}
-    turns = {s: int(x) for s, x in exact.items()}
-    for source in sorted(exact, key=lambda s: (turns[s] - exact[s], str(s)))[:max(0, cycle - sum(turns.values()))]:
-        turns[source] += 1
-    return turns
-
-
-def pfair_cycle(turns: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """Slots of each source's blocks in one cycle, earliest deadline first among released blocks."""
-    length = sum(turns.values())
-    waiting = [(k * length // n, -(-(k + 1) * length // n), i, s)
-               for i, (s, n) in enumerate(turns.items()) for k in range(n)]
-    waiting.sort(key=lambda block: block[:3])
-    slots: dict[str | None, list[int]] = {s: [] for s in turns}
-    ready: list = []
-    at = 0
-    for slot in range(length):
-        while at < len(waiting) and waiting[at][0] <= slot:
-            heapq.heappush(ready, waiting[at][1:])
-            at += 1
-        slots[heapq.heappop(ready)[2]].append(slot)
+def pfair_slots(weights: dict[str | None, float], blocks: dict[str | None, int]) -> dict[str | None, array]:
+    """Slots of each source's blocks, earliest deadline first among released blocks.
+
+    A source without a positive weight gets no slots.  Where sources have run
+    out, a slot stays empty if no other block is released yet.
+    """
+    exact = {s: float(w).as_integer_ratio() for s, w in weights.items() if w > 0}
+    scale = max((below for _, below in exact.values()), default=1)
+    shares = [(s, above * (scale // below)) for s, (above, below) in exact.items()]
+    total = sum(share for _, share in shares)
+    slots: dict[str | None, array] = {s: array("q") for s, _ in shares}
+    waiting = [(0, i) for i, (s, _) in enumerate(shares) if blocks.get(s)]
+    ready: list[tuple[int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i = heapq.heappop(waiting)
+            source, share = shares[i]
+            heapq.heappush(ready, (-(-(len(slots[source]) + 1) * total // share), i))
+        _, i = heapq.heappop(ready)
+        source, share = shares[i]
+        slots[source].append(slot)
+        if len(slots[source]) < blocks[source]:
+            heapq.heappush(waiting, (len(slots[source]) * total // share, i))
+        slot += 1
     return slots
 
 
@@ -61,28 +65,32 @@ def with_slots(docs: DataFrame, weights: dict[str | None, float], id_col: str =
 
     Rows of a source are taken in the order of their id's hash.  A null source
     is a source of its own; sources that ``weights`` leaves out get no slot
-    and are removed.  When a source has run out its slots stay empty and the
-    others go on, so every row of a weighted source is kept.
+    and are removed.  When a source has run out the others go on at their own
+    pace, so every row of a weighted source is kept.
     """
     spark = docs.sparkSession
-    cycle = pfair_cycle(turns_per_cycle(weights)) if weights else {}
-    schedule = spark.createDataFrame([(s, slots, sum(map(len, cycle.values()))) for s, slots in cycle.items()],
-                                     "source string, slots array<int>, length int")
-    ranges = max(1, -(-docs.count() // ROWS_PER_RANGE))
+    counts = {row[0]: row[1] for row in docs.groupBy(F.col(source_col).cast("string")).count().collect()}
+    slots = pfair_slots(weights, {s: -(-n // block_rows) for s, n in counts.items()})
+    schedule = spark.createDataFrame(pa.table({
+        "source": pa.array([s for s, own in slots.items() for _ in own], pa.string()),
+        "block": pa.array([k for own in slots.values() for k in range(len(own))], pa.int64()),
+        "slot": pa.array([slot for own in slots.values() for slot in own], pa.int64())}))
+    ranges = max(1, -(-sum(counts.values()) // ROWS_PER_RANGE))
     place = F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 32)
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).cast("string").alias("source"), F.col(id_col).alias("id"), place.alias("at"))
     rows = rows.withColumn("range", F.shiftright(F.col("at") * ranges, 32))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("source", "range").count() \
-        .select("source", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+        .select("source", "range", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    touched = offsets.withColumn("block", F.explode(F.expr(f"sequence(offset div {block_rows}, (offset + count - 1) div {block_rows})")))
+    planned = touched.alias("a").join(schedule.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.block") == F.col("b.block"))) \
+        .groupBy("a.source", "range", "offset").agg(F.array_sort(F.collect_list(F.struct("a.block", "slot"))).alias("blocks"))
     within = Window.partitionBy("source", "range").orderBy("at", "id")
     ranked = rows.withColumn("rank", F.row_number().over(within) - 1).alias("a") \
-        .join(offsets.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.range") == F.col("b.range"))) \
-        .select("row", "a.source", (F.col("rank") + F.col("offset")).alias("rank"))
+        .join(planned.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.range") == F.col("b.range"))) \
+        .select("row", "a.source", (F.col("rank") + F.col("offset")).alias("rank"), "blocks")
     blocks = ranked.withColumn("block", F.floor(F.col("rank") / block_rows)).withColumn("place", (F.col("rank") % block_rows).cast("int"))
-    slot = F.expr("block div size(slots) * length + slots[cast(block % size(slots) as int)]")
-    return blocks.alias("a").join(F.broadcast(schedule).alias("b"), F.col("a.source").eqNullSafe(F.col("b.source"))) \
-        .select("row", "a.source", "block", "place", slot.alias("slot"))
+    return blocks.select("row", "source", "block", "place", F.expr("blocks[cast(block - blocks[0].block as int)].slot").alias("slot"))
 
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +102,12 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_slots(docs, tempered_weights(docs)).select("row.doc_id", "source", "block", "place", "slot")
 
 
-def order_by_mix(docs: DataFrame) -> DataFrame:
-    """The same documents, sorted so that reading them in order gives the mix."""
-    mixed = with_slots(docs, tempered_weights(docs))
-    return mixed.orderBy("slot", "place").select("row.*")
+def order_by_mix(docs: DataFrame, position_col: str | None = None) -> DataFrame:
+    """The same documents, sorted so that reading them in order gives the mix.
+
+    ``position_col`` names a column to add that rises with the place in the mix,
+    for readers that do not keep the order of rows.
+    """
+    mixed = with_slots(docs, tempered_weights(docs)).orderBy("slot", "place")
+    position = F.col("slot") * BLOCK_ROWS + F.col("place")
+    return mixed.select("row.*", *([position.alias(position_col)] if position_col else []))

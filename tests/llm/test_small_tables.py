@@ -33,13 +33,27 @@ def test_shards_fit_and_hold_every_row(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
-def test_sources_stay_within_one_block_of_their_share():
-    turns = mixing.turns_per_cycle({"a": 5, "b": 3, None: 1.5, "c": 0.01}, 100)
-    slots = mixing.pfair_cycle(turns)
-    assert sorted(s for own in slots.values() for s in own) == list(range(100))
+@pytest.mark.parametrize("weights", [
+    {"a": 5, "b": 3, None: 1.5, "c": 0.01}, {"a": 1, "b": 1, "c": 1}, {"big": 0.5} | {str(i): 0.5 / 700 for i in range(700)}])
+def test_sources_stay_within_one_block_of_their_share(weights):
+    length, total = 20_000, sum(weights.values())
+    slots = mixing.pfair_slots(weights, {s: int(length * w / total) + 2 for s, w in weights.items()})
+    assert sorted(s for own in slots.values() for s in own if s < length) == list(range(length))
     for source, own in slots.items():
-        for slot in range(101):
-            assert abs(sum(s < slot for s in own) - slot * turns[source] / 100) < 1
+        share = weights[source] / total
+        for done, slot in enumerate(s for s in own if s < length):
+            assert abs(done - slot * share) < 1 + 1e-6 and abs(done + 1 - (slot + 1) * share) < 1 + 1e-6
+
+
+def test_rows_get_the_slots_of_their_blocks(spark):
+    docs = spark.createDataFrame([(i, "t", "en", None if i % 5 == 0 else "ab"[i % 3 == 0]) for i in range(9000)], DOCS)
+    weights = {"a": 2.5, "b": 1.0, None: 0.7}
+    rows = mixing.with_slots(docs, weights, block_rows=7).select("row.doc_id", "source", "block", "place", "slot").collect()
+    counts = Counter(r.source for r in rows)
+    slots = mixing.pfair_slots(weights, {s: -(-n // 7) for s, n in counts.items()})
+    assert sorted(r.doc_id for r in rows) == list(range(9000))
+    assert all(r.slot == slots[r.source][r.block] for r in rows)
+    assert sorted((r.source or "", r.block * 7 + r.place) for r in rows) == sorted((s or "", i) for s, n in counts.items() for i in range(n))
 
 
 def test_mix_keeps_all_rows_and_columns(spark):
