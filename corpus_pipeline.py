@@ -17,6 +17,8 @@ from qalam.llm.pieces import encode as encode_texts
 from qalam.llm.repeats import drop_repeats
 from qalam.llm.simhash import keep_one_per_group
 
+POSITION = "mix_position"
+
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents whose language cannot be told."""
@@ -35,12 +37,12 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that interleaves the sources by their target weights."""
-    return order_by_mix(docs)
+    return order_by_mix(docs, position_col=POSITION)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn the texts into SentencePiece ids."""
-    return encode_texts(docs, default_vocabulary())
+    """Turn the texts into SentencePiece ids, each with its position in the mix."""
+    return encode_texts(docs, default_vocabulary(), position_col=POSITION)
 
 
 STAGES = [

@@ -151,13 +151,16 @@ def _encode_giants(docs: DataFrame, shared, chunk: int) -> DataFrame:
     return docs.join(whole.select("id", F.flatten("parts.pieces").alias("pieces")), "id")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK,
+           position_col: str | None = None) -> DataFrame:
     """Piece ids of every row: (id, n_pieces, pieces, exact), the last telling if they decode to the text.
 
+    ``position_col`` names a column of whole numbers, none null, to pass on as the last one.
     A null or empty text has no pieces.  Ids must be unique.  Results leave a
     task a few texts at a time, so its memory does not grow with a batch.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    passed_on = [position_col] if position_col else []
 
     def checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         processor = shared.value.processor()
@@ -168,10 +171,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
                 found = some["pieces"].tolist() if "pieces" in some else processor.encode(texts, num_threads=1)
                 found = [np.asarray(ids, np.int32) for ids in found]
                 exact = [processor.decode(ids.tolist()) == text for ids, text in zip(found, texts, strict=True)]
-                yield pd.DataFrame({"id": some["id"].to_numpy(), "n_pieces": [len(ids) for ids in found], "pieces": found, "exact": exact})
+                yield pd.DataFrame({"id": some["id"].to_numpy(), "n_pieces": [len(ids) for ids in found], "pieces": found, "exact": exact}
+                                   | {c: some[c].to_numpy() for c in passed_on})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       *[F.col(c).cast("long") for c in passed_on])
     result = f"id {rows.schema['id'].dataType.simpleString()}, n_pieces int, pieces array<int>, exact boolean"
+    result += "".join(f", `{c}` long" for c in passed_on)
     giant = F.length("text") > chunk
     encoded, giants = rows.where(~giant).mapInPandas(checked, result), rows.where(giant)
     if not giants.isEmpty():
