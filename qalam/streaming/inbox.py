@@ -5,8 +5,7 @@ each good line is an object with ``abstract_text``, ``abstract_text_clean``
 and ``label``.  The stream
 
 * reads each file whole as one row (``wholetext``), so line numbers can be
-  attached; the file's own modification time is its arrival time
-  ``written_at`` (file systems report it in milliseconds);
+  attached; ``written_at`` is the file's arrival time;
 * splits it into numbered lines and parses each line under the fixed record
   schema with ``from_json`` (escaped and raw UTF-8 decode alike; a missing
   key gives null, extra keys are ignored);
@@ -23,6 +22,8 @@ once.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,27 +61,44 @@ def relative_name(path: Column, names_root: str) -> Column:
     return out
 
 
-def watch_inbox(spark: SparkSession, inbox_dir: str, names_root: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming frame of inbox files: file_name, written_at, content (the whole file).
+@dataclass(frozen=True)
+class Inbox:
+    """A watched folder and how it is read.
 
-    ``file_name`` is the file's path relative to ``names_root`` (by default
-    the folder that holds ``inbox_dir``, so names start with the inbox's own
-    folder name).  ``max_files_per_trigger`` bounds each micro-batch.
+    A file is named by its path from ``names_root`` on (by default the folder
+    that holds the inbox, so names start with the inbox's own name) and dated by
+    its modification time, which file systems report in milliseconds.  With
+    ``by_arrival`` each file lies in a folder of its own,
+    ``arrived_micros=<time>/file_name=<name>``, as ``DataFrameWriter.partitionBy``
+    lays them out; name and time then come from the folders and are exact on any
+    storage.  ``files_per_trigger`` bounds each micro-batch.
     """
-    if names_root is None:
-        names_root = inbox_dir.rstrip("/").rsplit("/", 1)[0]
-    reader = (spark.readStream.format("text")
-              .option("wholetext", "true")
-              .option("recursiveFileLookup", "true")
-              .option("maxFileAge", MAX_FILE_AGE)
-              .option("latestFirst", "false"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(inbox_dir)
-    return files.select(relative_name(F.col("_metadata.file_path"), names_root).alias("file_name"),
-                        F.col("_metadata.file_modification_time").alias("written_at"),
-                        F.col("value").alias("content"))
+
+    path: str
+    files_per_trigger: int | None = None
+    names_root: str | None = None
+    by_arrival: bool = False
+
+    def watch(self, spark: SparkSession) -> DataFrame:
+        """Streaming frame of inbox files: file_name, written_at, content (the whole file)."""
+        reader = (spark.readStream.format("text")
+                  .option("wholetext", "true")
+                  .option("maxFileAge", MAX_FILE_AGE)
+                  .option("latestFirst", "false"))
+        if self.files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(self.files_per_trigger))
+        if self.by_arrival:
+            files = reader.schema("value string, arrived_micros long, file_name string").load(self.path)
+            return files.select("file_name", F.timestamp_micros("arrived_micros").alias("written_at"), F.col("value").alias("content"))
+        names_root = self.names_root or self.path.rstrip("/").rsplit("/", 1)[0]
+        files = reader.option("recursiveFileLookup", "true").load(self.path)
+        return files.select(relative_name(F.col("_metadata.file_path"), names_root).alias("file_name"),
+                            F.col("_metadata.file_modification_time").alias("written_at"),
+                            F.col("value").alias("content"))
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """Streaming frame of the files' numbered lines."""
+        return split_lines(self.watch(spark))
 
 
 def split_lines(files: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from qalam.functions import text as tx
 from qalam.operators import models as mo
 from qalam.operators.features import CHARS_COL, PUNCT_COL
 from qalam.streaming import inbox as ib
+from qalam.streaming.inbox import Inbox
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -81,24 +82,21 @@ class InboxOutput:
         return f"{self.out_dir}/_checkpoints/{sink}"
 
 
-def _run(spark: SparkSession, inbox_dir: str, out: InboxOutput, to_rows, schema: T.StructType,
-         max_files_per_trigger: int | None, names_root: str | None) -> DataFrame:
+def _run(spark: SparkSession, inbox: Inbox, out: InboxOutput, to_rows, schema: T.StructType) -> DataFrame:
     """Take every file present, wait for the streams to end, and read the records sink back."""
-    ib.run_to_end(*_start(spark, inbox_dir, out, to_rows, max_files_per_trigger, names_root))
+    ib.run_to_end(*_start(spark, inbox, out, to_rows))
     return spark.read.schema(schema).parquet(out.records)
 
 
-def _start(spark: SparkSession, inbox_dir: str, out: InboxOutput, to_rows, max_files_per_trigger: int | None,
-           names_root: str | None, every: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+def _start(spark: SparkSession, inbox: Inbox, out: InboxOutput, to_rows, every: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the record and quarantine streams; without an interval they end when the inbox is drained."""
-    lines = ib.split_lines(ib.watch_inbox(spark, inbox_dir, names_root, max_files_per_trigger))
+    lines = inbox.lines(spark)
     return (ib.append_parquet(to_rows(ib.records(lines)), out.records, out.checkpoint("records"), every),
             ib.append_parquet(ib.malformed(lines), out.quarantine, out.checkpoint("quarantine"), every))
 
 
-def follow_inbox(spark: SparkSession, inbox_dir: str, out_dir: str, every: str = "5 seconds",
-                 detector_path: str | None = None, max_files_per_trigger: int | None = None,
-                 names_root: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+def follow_inbox(spark: SparkSession, inbox: Inbox, out_dir: str, every: str = "5 seconds",
+                 detector_path: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Watch the inbox until stopped, looking for new files at the given interval.
 
     Appends records, or their scores if a saved detector is given.  Returns
@@ -106,7 +104,7 @@ def follow_inbox(spark: SparkSession, inbox_dir: str, out_dir: str, every: str =
     them.  A later run on the same ``out_dir`` goes on where they stopped.
     """
     to_rows = scoring(PipelineModel.load(detector_path)) if detector_path else (lambda df: df)
-    return _start(spark, inbox_dir, InboxOutput(out_dir), to_rows, max_files_per_trigger, names_root, every)
+    return _start(spark, inbox, InboxOutput(out_dir), to_rows, every)
 
 
 def arrivals(lines: DataFrame) -> DataFrame:
@@ -114,24 +112,24 @@ def arrivals(lines: DataFrame) -> DataFrame:
     return ib.with_parsed(lines).select("file_name", "line_no", "written_at", "kind")
 
 
-def monitor_inbox(spark: SparkSession, inbox_dir: str, out_dir: str, detector_path: str, every: str = "5 seconds",
-                  names_root: str | None = None) -> tuple[StreamingQuery, ...]:
+def monitor_inbox(spark: SparkSession, inbox: Inbox, out_dir: str, detector_path: str,
+                  every: str = "5 seconds") -> tuple[StreamingQuery, ...]:
     """Score the inbox live, as ``follow_inbox`` does, and log every arriving line for ``hourly_tally``.
 
     Call ``stop()`` on each of the returned streams to end the monitor.
     """
     out = InboxOutput(out_dir)
-    lines = ib.split_lines(ib.watch_inbox(spark, inbox_dir, names_root))
-    log = ib.append_parquet(arrivals(lines), out.arrivals, out.checkpoint("arrivals"), every)
-    return log, *follow_inbox(spark, inbox_dir, out_dir, every, detector_path, names_root=names_root)
+    log = ib.append_parquet(arrivals(inbox.lines(spark)), out.arrivals, out.checkpoint("arrivals"), every)
+    return log, *follow_inbox(spark, inbox, out_dir, every, detector_path)
 
 
 def hourly_tally(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Files, records, malformed lines, scored and flagged texts of a monitored inbox per hour of arrival."""
+    """Files, records, malformed lines, scored and flagged texts of a monitored inbox per hour of arrival (UTC)."""
     out = InboxOutput(out_dir)
     scores = spark.read.schema(SCORES_SCHEMA).parquet(out.records).select("file_name", "line_no", "score")
     lines = spark.read.schema(ARRIVALS_SCHEMA).parquet(out.arrivals).join(scores, ["file_name", "line_no"], "left")
-    per_file = lines.groupBy(F.date_trunc("hour", "written_at").alias("hour"), "file_name").agg(
+    hour = F.timestamp_seconds(F.expr("unix_seconds(written_at) div 3600 * 3600"))
+    per_file = lines.groupBy(hour.alias("hour"), "file_name").agg(
         F.count_if(F.col("kind") == "record").alias("records"), F.count_if(F.col("kind") == "malformed").alias("malformed"),
         F.count("score").alias("scored"), F.count_if(F.col("score") <= 0.5).alias("flagged"))
     return per_file.groupBy("hour").agg(
@@ -143,8 +141,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(InboxOutput(out_dir).quarantine)
 
 
-def parse_inbox(spark: SparkSession, inbox_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                names_root: str | None = None, run: int | None = None) -> DataFrame:
+def parse_inbox(spark: SparkSession, inbox: Inbox, out_dir: str, run: int | None = None) -> DataFrame:
     """Parse every inbox line into a record and append records to Parquet.
 
     Columns: file_name, line_no, written_at, abstract_text,
@@ -155,7 +152,7 @@ def parse_inbox(spark: SparkSession, inbox_dir: str, out_dir: str, max_files_per
     if run is not None:
         schema = T.StructType(RECORDS_SCHEMA.fields + [RUN_FIELD])
         to_rows = (lambda df: df.withColumn("run", F.lit(run).cast("int")))
-    return _run(spark, inbox_dir, InboxOutput(out_dir), to_rows, schema, max_files_per_trigger, names_root)
+    return _run(spark, inbox, InboxOutput(out_dir), to_rows, schema)
 
 
 def with_stream_features(df: DataFrame) -> DataFrame:
@@ -165,11 +162,9 @@ def with_stream_features(df: DataFrame) -> DataFrame:
                      tx.unique_punct_ratio("abstract_text").alias(PUNCT_COL))
 
 
-def inbox_features(spark: SparkSession, inbox_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                   names_root: str | None = None) -> DataFrame:
+def inbox_features(spark: SparkSession, inbox: Inbox, out_dir: str) -> DataFrame:
     """Append each inbox record's stylometric scalars to Parquet."""
-    return _run(spark, inbox_dir, InboxOutput(out_dir), with_stream_features, FEATURES_SCHEMA,
-                max_files_per_trigger, names_root)
+    return _run(spark, inbox, InboxOutput(out_dir), with_stream_features, FEATURES_SCHEMA)
 
 
 def scoring(detector: PipelineModel):
@@ -184,9 +179,7 @@ def scoring(detector: PipelineModel):
     return to_rows
 
 
-def score_inbox(spark: SparkSession, inbox_dir: str, detector_path: str, out_dir: str,
-                max_files_per_trigger: int | None = None, names_root: str | None = None) -> DataFrame:
+def score_inbox(spark: SparkSession, inbox: Inbox, detector_path: str, out_dir: str) -> DataFrame:
     """Score every inbox record with the saved detector and append the scores to Parquet."""
     detector = PipelineModel.load(detector_path)
-    return _run(spark, inbox_dir, InboxOutput(out_dir), scoring(detector), SCORES_SCHEMA,
-                max_files_per_trigger, names_root)
+    return _run(spark, inbox, InboxOutput(out_dir), scoring(detector), SCORES_SCHEMA)

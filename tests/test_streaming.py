@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from qalam.plans import inbox_jobs
 from qalam.streaming import jobs
+from qalam.streaming.inbox import Inbox
 from tests.oracle import assert_matches
 
 # Made-up inbox lines for the test: records, a record with escaped non-ASCII
@@ -47,7 +48,7 @@ def test_parse_quarantine_and_resume(spark, folder):
     inbox, out = f"{folder}/inbox", f"{folder}/out"
     _write(inbox, "a.json", FILE_A, 1_700_000_000)
     _write(inbox, "b.json", FILE_B, 1_700_000_100)
-    first = jobs.parse_inbox(spark, inbox, out, max_files_per_trigger=1, run=1).collect()
+    first = jobs.parse_inbox(spark, Inbox(inbox, files_per_trigger=1), out, run=1).collect()
     got = {(r.file_name, r.line_no): r for r in first}
     assert set(got) == {("inbox/a.json", 1), ("inbox/a.json", 2), ("inbox/b.json", 1), ("inbox/b.json", 3)}
     assert got[("inbox/a.json", 1)].abstract_text == "نص أول، للتجربة!"
@@ -60,7 +61,7 @@ def test_parse_quarantine_and_resume(spark, folder):
 
     # A late file, with an older time than those already read, arrives after the stop.
     _write(inbox, "c.json", FILE_C, 1_600_000_000)
-    second = jobs.parse_inbox(spark, inbox, out, max_files_per_trigger=1, run=2)
+    second = jobs.parse_inbox(spark, Inbox(inbox, files_per_trigger=1), out, run=2)
     keys = second.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("n"), F.max("run").alias("run"))
     rows = {(r.file_name, r.line_no): (r.n, r.run) for r in keys.collect()}
     assert rows[("inbox/c.json", 1)] == (1, 2)
@@ -72,8 +73,8 @@ def test_batch_size_does_not_change_records(spark, folder):
     inbox = f"{folder}/inbox"
     for i, lines in enumerate([FILE_A, FILE_B, FILE_C]):
         _write(inbox, f"f{i}.json", lines, 1_700_000_000 + i)
-    one = jobs.parse_inbox(spark, inbox, f"{folder}/one", max_files_per_trigger=1)
-    all_at_once = jobs.parse_inbox(spark, inbox, f"{folder}/all")
+    one = jobs.parse_inbox(spark, Inbox(inbox, files_per_trigger=1), f"{folder}/one")
+    all_at_once = jobs.parse_inbox(spark, Inbox(inbox), f"{folder}/all")
     assert one.count() == 5
     assert one.exceptAll(all_at_once).count() == 0 and all_at_once.exceptAll(one).count() == 0
 
@@ -81,7 +82,7 @@ def test_batch_size_does_not_change_records(spark, folder):
 def test_following_takes_new_files_until_stopped(spark, folder):
     inbox, out = f"{folder}/inbox", f"{folder}/out"
     _write(inbox, "a.json", FILE_A, 1_700_000_000)
-    streams = jobs.follow_inbox(spark, inbox, out, every="1 second")
+    streams = jobs.follow_inbox(spark, Inbox(inbox), out, every="1 second")
     try:
         for stream in streams:
             stream.processAllAvailable()
@@ -95,13 +96,13 @@ def test_following_takes_new_files_until_stopped(spark, folder):
     assert spark.read.parquet(f"{out}/records").count() == 4
     assert jobs.read_quarantine(spark, out).count() == 2
     _write(inbox, "c.json", FILE_C, 1_700_000_200)
-    assert jobs.parse_inbox(spark, inbox, out).count() == 5
+    assert jobs.parse_inbox(spark, Inbox(inbox), out).count() == 5
 
 
 def test_stream_features(spark, folder):
     inbox = f"{folder}/inbox"
     _write(inbox, "a.json", FILE_A, 1_700_000_000)
-    rows = {r.line_no: r for r in jobs.inbox_features(spark, inbox, f"{folder}/out").collect()}
+    rows = {r.line_no: r for r in jobs.inbox_features(spark, Inbox(inbox), f"{folder}/out").collect()}
     assert set(rows) == {1, 2}
     text = "نص أول، للتجربة!"
     assert rows[1].f1_total_chars == len(text)
