@@ -1,188 +1,270 @@
-"""SentencePiece encoding and decoding, with a parallel scan for giant documents.
+"""SentencePiece encoding and decoding by a parallel max-plus scan.
 
-A text is cut into the vocabulary pieces with the highest total score.  Most
-documents are encoded whole.  A giant one is split into chunks.  A piece may
-cross a chunk's border, so each chunk first yields a matrix: the best score
-from every way to enter it to every way to leave it, counted in characters
+A text is cut into the vocabulary pieces with the highest total score; of equal
+ones, the way whose last piece is longest, then the one before it, and so on.
+Texts are worked on in chunks, so a giant document spreads over many tasks.  A
+piece may cross a chunk's border, so each chunk first yields a matrix: the best
+score from every way to enter it to every way to leave it, counted in characters
 taken by the crossing piece.  Matrices combine associatively under (max, +).
 The combined scores fix where the best path crosses each border, and then
-every chunk traces its own part of the path.
+every chunk traces its own part of the path.  Where chunks begin makes no
+difference to the result.
+
+No piece reaches across two characters that stand together in no piece, such as
+the end of a word and the space after it.  There all paths meet, so the
+stretches between such places are solved one by one, and short ones only once.
+Scores are whole steps, which makes sums exact.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from qalam.llm.common import read_documents, stored
+from qalam.llm.common import read_documents
 
-CHUNK = 1 << 20
-TEXTS_AT_ONCE = 64
+CHUNK = 1 << 14
+CHARS_AT_ONCE = 1 << 20
 SPACE = "▁"
-NORMAL, USER_DEFINED, UNIGRAM = 1, 4, 1
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNKNOWN_PENALTY = 10.0
+STEPS = 1 << 16
+NEVER = -(1 << 61)
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first * np.uint32(0x9E3779B1) + second * np.uint32(0x85EBCA77)) >> np.uint32(12)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 @dataclass
 class Vocabulary:
-    """A model's pieces with ids and scores, and the model set to best-score encoding."""
+    """A model's pieces with ids and scores.
+
+    ``joined`` marks the hashes of characters that stand together in some piece.
+    """
 
-    model: bytes
-    pieces: dict[str, tuple[int, float]]
-    unknown: float
+    pieces: dict[str, tuple[int, int]]
+    written: list[bytes]
+    unknown: int
+    unknown_id: int
     longest: int
     first_byte: int
+    joined: np.ndarray
+    solved: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
         model = proto.ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
-        model.trainer_spec.model_type = UNIGRAM
-        known = {p.piece: (i, p.score) for i, p in enumerate(model.pieces) if p.type in (NORMAL, USER_DEFINED)}
+        known = {p.piece: (i, round(p.score * STEPS)) for i, p in enumerate(model.pieces) if p.type in (NORMAL, USER_DEFINED)}
         names = [p.piece for p in model.pieces]
-        return cls(model.SerializeToString(), known, min(score for _, score in known.values()) - UNKNOWN_PENALTY,
-                   max(map(len, known)), names.index("<0x00>") if "<0x00>" in names else -1)
-
-    def processor(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self.model)
-
-    def steps(self, text: str, at: int) -> list[tuple[int, int, float]]:
+        written = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.piece in known else
+                   " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in model.pieces]
+        joined = np.zeros(1 << 20, bool)
+        for piece in known:
+            codes = _codes(piece)
+            joined[_pair(codes[:-1], codes[1:])] = True
+        return cls(known, written, min(score for _, score in known.values()) - round(UNKNOWN_PENALTY * STEPS),
+                   next((i for i, p in enumerate(model.pieces) if p.type == UNKNOWN), 0),
+                   max(map(len, known)), names.index("<0x00>") if "<0x00>" in names else -1, joined)
+
+    def steps(self, text: str, at: int) -> list[tuple[int, int, int]]:
         """(length, piece id, score) of the pieces that start at a character; id -1 is an unknown one."""
-        found = [(n, *self.pieces[text[at:at + n]]) for n in range(1, min(self.longest, len(text) - at) + 1)
-                 if text[at:at + n] in self.pieces]
+        found = [(n, *piece) for n in range(1, min(self.longest, len(text) - at) + 1) if (piece := self.pieces.get(text[at:at + n]))]
         return found if found and found[0][0] == 1 else [(1, -1, self.unknown), *found]
 
+    def cuts(self, text: str) -> np.ndarray:
+        """Places inside a text that no piece reaches across."""
+        codes = _codes(text)
+        return np.flatnonzero(~self.joined[_pair(codes[:-1], codes[1:])]) + 1
+
     def ids_of(self, char: str, piece: int) -> list[int]:
         """A piece's ids: its own, or one for each byte of an unknown character."""
         if piece >= 0:
             return [piece]
-        return [self.first_byte + b for b in char.encode("utf-8", "replace")] if self.first_byte >= 0 else [0]
-
+        return [self.first_byte + b for b in char.encode("utf-8", "replace")] if self.first_byte >= 0 else [self.unknown_id]
+
+    def decode(self, ids: list[int]) -> str:
+        """The text of piece ids, without the space that every text begins with."""
+        return b"".join([self.written[i] for i in ids]).decode("utf-8", "replace")[1:]
+
+
+def best_path(vocabulary: Vocabulary, text: str) -> list[int]:
+    """Piece ids of the best way to cut a stretch of text."""
+    best, came = [0] + [NEVER] * len(text), [(0, 0)] * (len(text) + 1)
+    for at in range(len(text)):
+        for length, piece, score in vocabulary.steps(text, at):
+            if best[at] + score > best[at + length]:
+                best[at + length] = best[at] + score
+                came[at + length] = (at, piece)
+    path, at = [], len(text)
+    while at:
+        before, piece = came[at]
+        path.append(vocabulary.ids_of(text[before], piece))
+        at = before
+    return [i for ids in reversed(path) for i in ids]
 
-def transfer_matrix(vocabulary: Vocabulary, text: str, size: int) -> np.ndarray:
-    """Best scores from entering a chunk after i characters to leaving it j characters past its end.
 
-    ``text`` is the chunk of ``size`` characters and what follows, as far as a piece can reach.
-    """
+def trace(vocabulary: Vocabulary, text: str) -> list[int]:
+    """Piece ids of a text between two given crossings, stretch by stretch."""
+    solved, ids, start = vocabulary.solved, [], 0
+    if len(solved) > REMEMBERED:
+        solved.clear()
+    for end in [*vocabulary.cuts(text).tolist(), len(text)]:
+        stretch = text[start:end]
+        found = solved.get(stretch)
+        if found is None:
+            found = best_path(vocabulary, stretch)
+            if len(stretch) <= REMEMBERED_LENGTH:
+                solved[stretch] = found
+        ids += found
+        start = end
+    return ids
+
+
+def _all_ways(vocabulary: Vocabulary, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Best scores from entering after i characters to leaving j characters past ``size``, and which i goes first on a tie."""
     width = vocabulary.longest
-    best = np.full((size + width, width), -np.inf)
-    best[range(width), range(width)] = 0.0
+    best = np.full((size + width, width), NEVER)
+    best[range(width), range(width)] = 0
+    order = np.full((size + width, width), -1)
     for at in range(size):
+        rank = at * width + order[at].argsort().argsort()
         for length, _, score in vocabulary.steps(text, at):
-            np.maximum(best[at + length], best[at] + score, out=best[at + length])
-    return best[size:].T
+            better = best[at] + score > best[at + length]
+            best[at + length, better] = best[at, better] + score
+            order[at + length, better] = rank[better]
+    return best[size:].T, order[size:].T
+
+
+def transfer_matrix(vocabulary: Vocabulary, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of a chunk from each way to enter it to each way to leave it, and the ways' order on a tie.
+
+    ``text`` is the chunk of ``size`` characters and what follows, as far as a
+    piece can reach.  Where all paths meet inside the chunk, the part that they
+    share is left out of the scores.
+    """
+    cuts = vocabulary.cuts(text[:size + 1])
+    if not len(cuts):
+        return _all_ways(vocabulary, text, size)
+    head, order = _all_ways(vocabulary, text[:cuts[0]], int(cuts[0]))
+    tail, _ = _all_ways(vocabulary, text[cuts[-1]:], size - int(cuts[-1]))
+    return np.maximum(head[:, :1] + tail[:1], NEVER), np.repeat(order[:, :1], vocabulary.longest, axis=1)
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Transfer matrix of two neighbouring chunks: their product under (max, +)."""
-    return (first[:, :, None] + second[None, :, :]).max(axis=1)
+    """Scores over two neighbouring parts: their product under (max, +)."""
+    return np.maximum((first[:, :, None] + second[None, :, :]).max(axis=1), NEVER)
 
 
-def crossings(matrices: list[np.ndarray]) -> list[int]:
+def crossings(matrices: list[tuple[np.ndarray, np.ndarray]]) -> list[int]:
     """Characters past each border, the text's start and end included, on the best path."""
-    after = [np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)[:, None]]
-    for matrix in reversed(matrices):
-        after.append(combine(matrix, after[-1]))
+    reached = [np.where(np.arange(len(matrices[0][0])) == 0, 0, NEVER)[None]]
+    for scores, _ in matrices:
+        reached.append(combine(reached[-1], scores))
     states = [0]
-    for matrix, rest in zip(matrices, after[-2::-1], strict=True):
-        states.append(int((matrix[states[-1]] + rest[:, 0]).argmax()))
-    return states
-
-
-def trace(vocabulary: Vocabulary, text: str, size: int, enter: int, leave: int) -> list[int]:
-    """Piece ids of the best path through a chunk between two given crossings."""
-    best = np.full(size + vocabulary.longest, -np.inf)
-    came: dict[int, tuple[int, int]] = {}
-    best[enter] = 0.0
-    for at in range(enter, size):
-        if best[at] > -np.inf:
-            for length, piece, score in vocabulary.steps(text, at):
-                if best[at] + score > best[at + length]:
-                    best[at + length] = best[at] + score
-                    came[at + length] = (at, piece)
-    path, at = [], size + leave
-    while at > enter:
-        before, piece = came[at]
-        path.append(vocabulary.ids_of(text[before].replace(SPACE, " ") if piece < 0 else "", piece))
-        at = before
-    return [i for ids in reversed(path) for i in ids]
+    for before, (scores, order) in zip(reached[-2::-1], reversed(matrices), strict=True):
+        total = before[0] + scores[:, states[-1]]
+        best = np.flatnonzero(total == total.max())
+        states.append(int(best[order[best, states[-1]].argmin()]))
+    return states[::-1]
+
+
+def chunks_of(text: str, chunk: int, reach: int) -> Iterator[tuple[int, str, int]]:
+    """(number, text, size) of a text's chunks, each with the characters that a piece can reach beyond it."""
+    marked = SPACE + text.replace(" ", SPACE)
+    for start in range(0, len(marked), chunk):
+        yield start // chunk, marked[start:start + chunk + reach], min(chunk, len(marked) - start)
 
 
-def _encode_giants(docs: DataFrame, shared, chunk: int) -> DataFrame:
-    """(id, text, pieces) of documents longer than a chunk."""
-    reach = shared.value.longest
-    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    chunks = docs.select("id", marked.alias("text")).select(
-        "id", F.explode(F.expr(f"sequence(0, (length(text) - 1) div {chunk})")).alias("chunk"), "text") \
-        .select("id", "chunk", F.expr(f"substring(text, chunk * {chunk} + 1, {chunk + reach})").alias("text"),
-                F.expr(f"least({chunk}, length(text) - chunk * {chunk})").alias("size"))
-    chunks = stored(chunks.repartition("id", "chunk"), "pieces")
+def _encode_long(rows: DataFrame, shared, chunk: int) -> DataFrame:
+    """(key, pieces) of texts of several chunks; equal keys are encoded once."""
+    width = shared.value.longest
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            matrices = [transfer_matrix(shared.value, *row).tobytes() for row in zip(batch["text"], batch["size"], strict=True)]
-            yield pd.DataFrame({"id": batch["id"], "chunk": batch["chunk"], "matrix": matrices})
+            for key, text in zip(batch["key"], batch["text"], strict=True):
+                found = [(key, n, *[part.tobytes() for part in transfer_matrix(shared.value, part, size)]) for n, part, size in chunks_of(text, chunk, width)]
+                yield pd.DataFrame(found, columns=["key", "chunk", "scores", "ties"])
 
     def cross(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("chunk")
-        states = crossings([np.frombuffer(m).reshape(reach, reach) for m in group["matrix"]])
-        return pd.DataFrame({"id": group["id"], "chunk": group["chunk"], "enter": states[:-1], "leave": states[1:]})
+        group = group.drop_duplicates("chunk").sort_values("chunk")
+        states = crossings([tuple(np.frombuffer(part, np.int64).reshape(width, width) for part in row) for row in zip(group["scores"], group["ties"], strict=True)])
+        return pd.DataFrame({"key": group["key"], "chunk": group["chunk"], "enter": states[:-1], "leave": states[1:]})
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text in zip(batch["key"], batch["text"], strict=True):
+                waiting = []
+                for part in chunks_of(text, chunk, width):
+                    waiting.append((key, *part))
+                    if len(waiting) * chunk >= CHARS_AT_ONCE:
+                        yield pd.DataFrame(waiting, columns=["key", "chunk", "text", "size"])
+                        waiting = []
+                yield pd.DataFrame(waiting, columns=["key", "chunk", "text", "size"])
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [trace(shared.value, *row) for row in zip(*[batch[c] for c in ("text", "size", "enter", "leave")], strict=True)]
-            yield pd.DataFrame({"id": batch["id"], "chunk": batch["chunk"], "pieces": found})
+            found = [trace(shared.value, text[enter:size + leave]) for text, size, enter, leave in zip(*[batch[c] for c in ("text", "size", "enter", "leave")], strict=True)]
+            yield pd.DataFrame({"key": batch["key"], "chunk": batch["chunk"], "pieces": found})
 
-    kind = docs.schema["id"].dataType.simpleString()
-    matrices = chunks.mapInPandas(weigh, f"id {kind}, chunk int, matrix binary")
-    states = matrices.groupBy("id").applyInPandas(cross, f"id {kind}, chunk int, enter int, leave int")
-    parts = chunks.join(states, ["id", "chunk"]).select("id", "chunk", "text", "size", "enter", "leave") \
-        .mapInPandas(follow, f"id {kind}, chunk int, pieces array<int>")
-    whole = parts.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("chunk", "pieces"))).alias("parts"))
-    return docs.join(whole.select("id", F.flatten("parts.pieces").alias("pieces")), "id")
+    texts = rows.select("key", "text")
+    states = texts.mapInPandas(weigh, "key string, chunk int, scores binary, ties binary") \
+        .groupBy("key").applyInPandas(cross, "key string, chunk int, enter int, leave int")
+    parts = texts.mapInPandas(split, "key string, chunk int, text string, size int").join(states, ["key", "chunk"]) \
+        .mapInPandas(follow, "key string, chunk int, pieces array<int>")
+    whole = parts.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("chunk", "pieces"))).alias("parts"))
+    return whole.select("key", F.flatten("parts.pieces").alias("pieces"))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK,
            position_col: str | None = None) -> DataFrame:
     """Piece ids of every row: (id, n_pieces, pieces, exact), the last telling if they decode to the text.
 
-    ``position_col`` names a column of whole numbers, none null, to pass on as the last one.
-    A null or empty text has no pieces.  Ids must be unique.  Results leave a
-    task a few texts at a time, so its memory does not grow with a batch.
+    ``position_col`` names a column of whole numbers to pass on as the last one.
+    A null or empty text has no pieces.  Rows that repeat an id are encoded
+    each.  Results leave a task about a million characters at a time, so its
+    memory does not grow with a batch.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    passed_on = [position_col] if position_col else []
+    passed_on = ["position"] if position_col else []
 
-    def checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        processor = shared.value.processor()
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch[start:start + TEXTS_AT_ONCE]
-                texts = some["text"].tolist()
-                found = some["pieces"].tolist() if "pieces" in some else processor.encode(texts, num_threads=1)
-                found = [np.asarray(ids, np.int32) for ids in found]
-                exact = [processor.decode(ids.tolist()) == text for ids, text in zip(found, texts, strict=True)]
-                yield pd.DataFrame({"id": some["id"].to_numpy(), "n_pieces": [len(ids) for ids in found], "pieces": found, "exact": exact}
-                                   | {c: some[c].to_numpy() for c in passed_on})
+            part = np.cumsum(batch["text"].str.len().to_numpy(np.int64)) // CHARS_AT_ONCE
+            for _, some in batch.groupby(part):
+                found = [trace(shared.value, SPACE + text.replace(" ", SPACE)) if text else [] for text in some["text"]]
+                exact = [shared.value.decode(ids) == text for ids, text in zip(found, some["text"], strict=True)]
+                yield pd.DataFrame({"id": some["id"], "n_pieces": [len(ids) for ids in found], "pieces": found, "exact": exact} | {c: some[c] for c in passed_on})
+
+    @F.pandas_udf("string")
+    def decoded(pieces: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.decode(ids.tolist()) for ids in pieces], dtype=object)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                       *[F.col(c).cast("long") for c in passed_on])
+                       *[F.col(position_col).cast("long").alias(c) for c in passed_on])
     result = f"id {rows.schema['id'].dataType.simpleString()}, n_pieces int, pieces array<int>, exact boolean"
-    result += "".join(f", `{c}` long" for c in passed_on)
-    giant = F.length("text") > chunk
-    encoded, giants = rows.where(~giant).mapInPandas(checked, result), rows.where(giant)
-    if not giants.isEmpty():
-        encoded = encoded.union(_encode_giants(giants, shared, chunk).mapInPandas(checked, result))
-    return encoded.withColumnRenamed("id", id_col)
+    result += "".join(f", {c} long" for c in passed_on)
+    several = F.length("text") >= chunk
+    short = rows.where(~several).mapInPandas(whole, result)
+    long = rows.where(several).withColumn("key", F.md5(F.concat_ws(" ", F.col("id").cast("string"), "text")))
+    found = _encode_long(long, shared, chunk).withColumn("digest", F.md5(decoded("pieces")))
+    named = long.select("id", "key", F.md5("text").alias("was"), *passed_on).join(found, "key") \
+        .select("id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("digest") == F.col("was")).alias("exact"), *passed_on)
+    return short.union(named).withColumnsRenamed({"id": id_col} | {c: position_col for c in passed_on})
 
 
 def default_vocabulary() -> Vocabulary:

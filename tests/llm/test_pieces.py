@@ -1,9 +1,11 @@
-"""SentencePiece encoding: round trips, and chunked encoding against encoding in one go."""
+"""SentencePiece encoding: round trips, and every chunk size against the best path over the whole text."""
 
+import os
 import random
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from qalam.llm import pieces
 
@@ -13,35 +15,59 @@ def vocabulary():
     return pieces.default_vocabulary()
 
 
-def total_score(vocabulary, ids):
-    names = {i: score for i, score in vocabulary.pieces.values()}
-    return sum(names.get(i, 0.0) for i in ids)
+def in_chunks(vocabulary, text, chunk):
+    parts = list(pieces.chunks_of(text, chunk, vocabulary.longest))
+    states = pieces.crossings([pieces.transfer_matrix(vocabulary, part, size) for _, part, size in parts])
+    return [i for (_, part, size), enter, leave in zip(parts, states, states[1:], strict=False) for i in pieces.trace(vocabulary, part[enter:size + leave])]
 
 
-def test_round_trip_of_odd_texts(spark, vocabulary):
-    texts = ["", " ", "  two  spaces\n\n", "héllo wörld", "漢字 😀 x", None, "a" * 5000, "tab\tend "]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = {r.doc_id: r for r in pieces.encode(docs, vocabulary).collect()}
-    assert all(rows[i].exact for i in range(len(texts)))
-    assert rows[0].n_pieces == rows[5].n_pieces == 0
+def made_up_texts():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(alphabet, k=n)) for alphabet in ("then a theing 漢", "a", "ab", "the", "  \n") for n in (1, 41, 90, 333)]
+    return texts + ["international nationalisation " * 9, "😀漢字 héllo" * 20]
 
 
-def test_chunks_find_a_best_path(spark, vocabulary):
-    rng = random.Random(3)
-    texts = ["".join(rng.choices("then a theing 漢", k=n)) for n in (41, 90, 333, 1000)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    whole = {r.doc_id: r.pieces for r in pieces.encode(docs, vocabulary).collect()}
-    parts = {r.doc_id: r.pieces for r in pieces.encode(docs, vocabulary, chunk=40).collect()}
-    decode = vocabulary.processor().decode
-    for i, text in enumerate(texts):
-        assert decode(parts[i]) == text
-        assert total_score(vocabulary, parts[i]) == pytest.approx(total_score(vocabulary, whole[i]))
+def test_chunks_give_the_best_path_of_the_whole_text(vocabulary):
+    for text in made_up_texts():
+        whole = pieces.best_path(vocabulary, "▁" + text.replace(" ", "▁"))
+        assert vocabulary.decode(whole) == text
+        for chunk in (3, 7, 16, 40, 1000):
+            assert in_chunks(vocabulary, text, chunk) == whole, (text, chunk)
+
+
+def test_best_path_beats_every_other(vocabulary):
+    """All ways to cut short words, compared one by one."""
+    def ways(text):
+        if not text:
+            yield 0, ()
+            return
+        for length, piece, score in vocabulary.steps(text, 0):
+            for rest, path in ways(text[length:]):
+                yield score + rest, (piece, *path)
+
+    scores = {i: score for i, score in vocabulary.pieces.values()}
+    for word in ("▁the", "▁theing", "▁aaaaaa", "national"):
+        assert sum(scores[i] for i in pieces.best_path(vocabulary, word)) == max(ways(word))[0]
+
+
+def test_rows_of_all_lengths(spark, vocabulary):
+    texts = ["", " ", "  two  spaces\n\n", "héllo wörld", "漢字 😀 x", None, "a" * 5000, "tab\tend ", "word " * 3000, *made_up_texts()]
+    rows = [(i, text, -i) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + [rows[8], (None, texts[8], 5)], "doc_id long, text string, key long")
+    whole = {r.doc_id: r for r in pieces.encode(docs, vocabulary).collect()}
+    parts = pieces.encode(docs, vocabulary, chunk=64, position_col="key").collect()
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert len(parts) == len(texts) + 2
+    for row in parts:
+        text = texts[row.doc_id if row.doc_id is not None else 8] or ""
+        assert row.exact and row.pieces == whole[row.doc_id].pieces and row.n_pieces == len(row.pieces)
+        assert library.decode(row.pieces) == text and row.key == (5 if row.doc_id is None else -row.doc_id)
+    assert whole[0].n_pieces == whole[5].n_pieces == 0
 
 
 def test_matrices_combine_associatively():
-    rng = np.random.default_rng(1)
-    a, b, c = rng.normal(size=(3, 5, 5))
-    assert np.allclose(pieces.combine(pieces.combine(a, b), c), pieces.combine(a, pieces.combine(b, c)))
+    a, b, c = np.random.default_rng(1).integers(-99, 0, size=(3, 5, 5))
+    assert (pieces.combine(pieces.combine(a, b), c) == pieces.combine(a, pieces.combine(b, c))).all()
 
 
 def test_empty_table(spark, vocabulary):
