@@ -21,8 +21,8 @@ POSITION = "mix_position"
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents whose language cannot be told."""
-    return keep_identified(spark, docs, sf_dir)
+    """Remove documents whose language cannot be told from their text, and fill in missing languages."""
+    return keep_identified(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ pieces of a fixed size, so memory does not grow with a text's length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ BUCKETS = 1 << 15
 PIECE = 1 << 18
 UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 3000
+LEAST_SCORE = 0.5
 
 
 @dataclass
@@ -75,8 +76,9 @@ def fit_language_model(rows: DataFrame, id_col: str = "doc_id", text_col: str =
                        lang_col: str = "lang", rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most about ``rows_per_language`` labelled rows of each language.
 
-    Rows without text or language are ignored.  Counts are added up on the
-    executors; the driver receives a few matrices of fixed size.
+    Rows without text or language are ignored.  Without any labelled row, `und`
+    is the only language.  Counts are added up on the executors; the driver
+    receives a few matrices of fixed size.
     """
     labelled = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where("text is not null and lang is not null")
@@ -90,8 +92,8 @@ def fit_language_model(rows: DataFrame, id_col: str = "doc_id", text_col: str =
                 docs[lang] = docs.get(lang, 0) + len(group)
                 for _, pieces in _slabs(group["text"].tolist()):
                     total += np.bincount(_trigram_buckets(pieces)[0], minlength=BUCKETS + 1)
-        yield pd.DataFrame({"lang": list(counts), "docs": [docs[x] for x in counts],
-                            "counts": [c.tobytes() for c in counts.values()]})
+        for lang, total in counts.items():
+            yield pd.DataFrame({"lang": [lang], "docs": [docs[lang]], "counts": [total.tobytes()]})
 
     sample = sampled_per_group(labelled, "id", "lang", rows_per_language).repartition(6)
     parts = sample.mapInPandas(count, "lang string, docs long, counts binary").collect()
@@ -139,7 +141,16 @@ def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or hold no letter are removed."""
-    found = language_of(spark, fit_on_documents(docs), F.col("text"))
-    return docs.where(found["lang"] != UNDETERMINED)
+def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", languages: Sequence[str] | None = None,
+                    least_score: float = LEAST_SCORE) -> DataFrame:
+    """Documents in one of ``languages`` (by default any that ``lang_col`` names), as the model tells from their text.
+
+    Removed are texts that are null or hold no letter, those in another language,
+    and those whose language scores less than ``least_score``.  A missing
+    language is filled in with the one found.
+    """
+    model = fit_on_documents(docs)
+    allowed = [lang for lang in model.languages if lang != UNDETERMINED and (languages is None or lang in languages)]
+    found = docs.select(F.struct("*").alias("row"), language_of(docs.sparkSession, model, F.col(text_col)).alias("found"))
+    kept = found.where(F.col("found.lang").isin(allowed) & (F.col("found.score") >= least_score))
+    return kept.select(*[F.coalesce(F.col("row")[c], F.col("found.lang")).alias(c) if c == lang_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -24,23 +24,25 @@ from qalam.sources.tables import table_path
 
 TREES = 6
 LEAVES = 32
-PROBED_SHARE = 0.2
+PROBED_SHARE = 0.25
 SAMPLE_VECTORS = 50_000
 SLICE_VECTORS = 50_000
+SCORES_AT_ONCE = 4_000_000
 
 
 @dataclass
 class Tree:
-    """Splits of one tree; a child below zero is leaf ``-1 - child``."""
+    """Splits of one tree, and how many fitted vectors each leaf holds; a child below zero is leaf ``-1 - child``."""
 
     normals: np.ndarray
     cuts: np.ndarray
     children: np.ndarray
+    sizes: list[int]
 
 
 def grow_tree(vectors: np.ndarray, leaf_size: int, rng: np.random.Generator) -> Tree:
     """Split at the median along the line between two random vectors until leaves are small."""
-    normals, cuts, children, leaves = [], [], [], 0
+    normals, cuts, children, sizes = [], [], [], []
     waiting = [(np.arange(len(vectors)), -1, 0)]
     while waiting:
         rows, parent, side = waiting.pop()
@@ -61,9 +63,9 @@ def grow_tree(vectors: np.ndarray, leaf_size: int, rng: np.random.Generator) ->
                     children[parent][side] = node
                 continue
             normals.pop(), cuts.pop(), children.pop()
-        children[parent][side] = -1 - leaves
-        leaves += 1
-    return Tree(np.array(normals), np.array(cuts), np.array(children))
+        children[parent][side] = -1 - len(sizes)
+        sizes.append(len(rows))
+    return Tree(np.array(normals), np.array(cuts), np.array(children), sizes)
 
 
 def leaves_of(tree: Tree, vectors: np.ndarray) -> np.ndarray:
@@ -76,12 +78,17 @@ def leaves_of(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     return -1 - node
 
 
-def probe(forest: list[Tree], vector: np.ndarray, count: int) -> list[tuple[int, int]]:
-    """The ``count`` most promising (tree, leaf) pairs of a query, over all trees together."""
+def probe(forest: list[Tree], vector: np.ndarray, count: int, needed: int) -> list[tuple[int, int]]:
+    """The most promising (tree, leaf) pairs of a query, over all trees together.
+
+    These are ``count``, or more until the leaves of one tree hold ``needed``
+    different vectors, or all leaves.
+    """
+    held = [0] * len(forest)
     queue = [(0.0, t, 0) for t in range(len(forest))]
     margins = [tree.normals @ vector - tree.cuts for tree in forest]
     found: list[tuple[int, int]] = []
-    while queue and len(found) < count:
+    while queue and (len(found) < count or max(held) < needed):
         far, t, node = heapq.heappop(queue)
         while node >= 0:
             margin = margins[t][node]
@@ -89,9 +96,24 @@ def probe(forest: list[Tree], vector: np.ndarray, count: int) -> list[tuple[int,
             heapq.heappush(queue, (max(far, abs(margin)), t, int(other)))
             node = int(near)
         found.append((t, -1 - node))
+        held[t] += forest[t].sizes[-1 - node]
     return found
 
 
+def highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, score) of each row's ``count`` highest scores, ties to the first columns."""
+    if scores.shape[1] > count:
+        least = np.partition(scores, -count, axis=1)[:, [-count]]
+        rows, columns = np.nonzero(scores >= least)
+    else:
+        rows, columns = np.indices(scores.shape).reshape(2, -1)
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    rows, columns = rows[kept], columns[kept]
+    return rows, columns, scores[rows, columns]
+
+
 def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -107,8 +129,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
     as filled up with zeros.  Equal vectors are searched once, under the k + 1
     smallest ids that share them, which is all that a top k can show.
 
-    Each query looks into ``probed_share`` of all leaves.  Vectors without
-    clear clusters need about a fifth for a recall of 0.9; for clustered ones a
+    Each query looks into ``probed_share`` of all leaves, or more until it has
+    seen enough vectors for k places.  Vectors without
+    clear clusters need about a quarter for a recall of 0.9; for clustered ones a
     smaller share saves most of the comparisons.
     """
     spark = vectors.sparkSession
@@ -150,17 +173,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, vector in zip(batch["first"], matrix(batch["vector"]), strict=True):
-                places = [(t, leaf, s) for t, leaf in probe(shared.value, vector, probes) for s in range(slices)]
+                places = [(t, leaf, s) for t, leaf in probe(shared.value, vector, probes, k + 1) for s in range(slices)]
                 yield pd.DataFrame(places, columns=["tree", "leaf", "slice"]).assign(first=first, vector=vector.tobytes())
 
     def compare(asked: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or filed.empty:
             return pd.DataFrame({"asked": [], "first": [], "score": []})
-        scores = unpacked(asked["vector"]) @ unpacked(filed["vector"]).T
-        kept = min(k + 1, scores.shape[1])
-        best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
-        return pd.DataFrame({"asked": np.repeat(asked["first"].to_numpy(), kept), "first": filed["first"].to_numpy()[best].ravel(),
-                             "score": np.take_along_axis(scores, best, axis=1).ravel()})
+        filed = filed.sort_values("first")
+        queries, points, firsts = unpacked(asked["vector"]), unpacked(filed["vector"]), filed["first"].to_numpy()
+        found, step = [], max(1, SCORES_AT_ONCE // len(filed))
+        for start in range(0, len(queries), step):
+            rows, columns, best = highest(queries[start:start + step] @ points.T, k + 1)
+            found.append(pd.DataFrame({"asked": asked["first"].to_numpy()[start + rows], "first": firsts[columns], "score": best}))
+        return pd.concat(found)
 
     place = "tree int, leaf long, slice long, first long, vector binary"
     asking = rows.where("asked").select("id", "vector").join(distinct.select("vector", "first"), "vector").select("id", "first")

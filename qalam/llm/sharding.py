@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.llm.common import read_documents
+from qalam.session import fresh_dir
 
 SHARD_BYTES = 64 << 20
 HASH_BITS = 64
@@ -55,17 +56,30 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return candidates.join(leaves, ["depth", "shard"]).select(F.col("id").alias(id_col), "n_bytes", "shard", "depth", "shard_bytes")
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> None:
-    """Write the documents to a new folder, one sub-folder (``shard=<bits>``) per shard.
+def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = SHARD_BYTES) -> str:
+    """Write the documents to a new folder, one sub-folder per shard, and return the column that names the shards.
 
-    Expects unique doc_ids.  The one shard of a small table is named ``all``.
+    A shard's folder is ``shard=b`` and its hash prefix in bits.  Where the
+    documents have a column of that name, underscores are added to the folders'.
     """
-    shards = assign_shards(docs, max_bytes=max_bytes).select(
-        F.col("doc_id").alias("_id"), F.when(F.col("shard") == "", "all").otherwise(F.concat(F.lit("b"), "shard")).alias("_shard"))
-    rows = docs.join(shards, docs["doc_id"] == shards["_id"]).drop("_id").withColumnRenamed("_shard", "shard")
-    rows.repartition("shard").write.partitionBy("shard").parquet(path)
+    name = "shard"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    shards = assign_shards(docs, id_col, text_col, max_bytes).select(F.col(id_col).alias("id"), F.concat(F.lit("b"), "shard").alias("bits")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own")).join(shards, F.col("own").eqNullSafe(F.col("id"))) \
+        .select("row.*", F.col("bits").alias(name))
+    rows.repartition(name).write.partitionBy(name).parquet(path)
+    return name
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shard of every document, no shard holding more than 64 MiB of text."""
-    return assign_shards(read_documents(spark, base_dir))
+    """Write the documents in shards of at most 64 MiB of text, and tell from the files where each one is.
+
+    Returns doc_id, n_bytes, shard (its hash prefix in bits), depth and shard_bytes.
+    """
+    docs, path = read_documents(spark, base_dir), fresh_dir(spark, "shards")
+    name = write_shards(docs, path)
+    written = spark.read.schema(docs.schema.add(name, "string")).parquet(path) \
+        .select("doc_id", F.coalesce(F.octet_length("text").cast("long"), F.lit(0)).alias("n_bytes"), F.expr(f"substring({name}, 2)").alias("shard"))
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return written.join(sizes, "shard").select("doc_id", "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")

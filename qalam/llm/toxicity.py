@@ -32,6 +32,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 PIECE = 1 << 18
 ROWS_PER_LABEL = 3000
+LONGEST_LEARNED = 100_000
 MIN_DOCUMENTS = 4
 EPOCHS = 6
 CUT = 0.7
@@ -181,12 +182,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, languages: LanguageMo
     """Fit on about ``rows_per_label`` rows of each label; a quarter of them sets the thresholds.
 
     ``labels`` has doc_id and toxic (0 or 1).  Only the sampled ids are sent to
-    the executors.  Rows without text are ignored; without any labelled row
-    every text gets the same low score.
+    the executors.  Rows without text or with one of over LONGEST_LEARNED
+    characters are not learned from, which bounds what the driver holds; without
+    any labelled row every text gets the same low score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
     sample = F.broadcast(sampled_per_group(known, "doc_id", "toxic", rows_per_label))
-    rows = docs.select("doc_id", "text").where("text is not null").join(sample, "doc_id").collect()
+    rows = docs.select("doc_id", "text").where(F.length("text") <= LONGEST_LEARNED).join(sample, "doc_id").collect()
     rows.sort(key=lambda row: zlib.crc32(str(row.doc_id).encode()))
     texts, marks = [row.text for row in rows], np.array([row.toxic for row in rows], np.float64)
     quarter = len(rows) // 4

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qalam.llm import language, mixing, neighbours, scoring, sharding, sketches
+from qalam.llm import language, mixing, neighbours, scoring, sharding, sketches, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -21,6 +21,35 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert found == {i: lang for i, _, lang, _ in rows} | {100: "und", 101: "und"}
 
 
+def test_language_stage_removes_what_it_cannot_tell(spark):
+    rows = [(i, ("the cat and the dog " if i % 2 else "der hund und die katze ") * 3, "en" if i % 2 else "de", "s") for i in range(60)]
+    odd = [(100, None, "en", "s"), (101, "12 !", None, "s"), (102, "the dog and the cat", None, "s"), (103, "a", "en", None)]
+    docs = spark.createDataFrame(rows + odd, DOCS).withColumn("found", F.lit(1))
+    kept = {r.doc_id: r.lang for r in language.keep_identified(docs, least_score=0.6).collect()}
+    assert kept == {i: lang for i, _, lang, _ in rows} | {102: "en"}
+    assert {r.lang for r in language.keep_identified(docs, languages=["de"], least_score=0.6).collect()} == {"de"}
+    assert language.keep_identified(docs).columns == docs.columns
+
+
+def test_tables_without_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text", None, "s"), (2, None, None, "s")], DOCS)
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for n, table in enumerate((docs, docs.limit(0))):
+        folder = tmp_path / str(n)
+        folder.mkdir()
+        table.write.parquet(str(folder / "documents.parquet"))
+        labels.write.parquet(str(folder / "labels.parquet"))
+        assert {r.lang_pred for r in language.identify_languages(spark, str(folder)).collect()} == ({"und"} if n == 0 else set())
+        assert {r.predicted for r in toxicity.score_toxicity(spark, str(folder)).collect()} == ({0} if n == 0 else set())
+    assert language.keep_identified(docs).count() == 0
+
+
+def test_toxicity_of_texts_it_has_not_learned(spark, sf001):
+    scored = toxicity.score_toxicity(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    counts = Counter((r.toxic, r.predicted) for r in scored.collect())
+    assert counts[1, 1] >= 0.6 * (counts[1, 0] + counts[1, 1]) and counts[0, 1] <= 0.05 * (counts[0, 0] + counts[0, 1])
+
+
 def test_shards_fit_and_hold_every_row(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 50), "en", "s") for i in range(500)] + [(900, None, "en", "s"), (901, "y" * 5000, "en", "s")], DOCS)
     rows = sharding.assign_shards(docs, max_bytes=1000).collect()
@@ -33,6 +62,18 @@ def test_shards_fit_and_hold_every_row(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    rows = [(i, "x" * (i % 50), "en", "s") for i in range(300)] + [(7, "again", None, "s"), (None, "no id", "en", "s")]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("shard", F.lit("own"))
+    name = sharding.write_shards(docs, str(tmp_path / "shards"), max_bytes=1000)
+    read = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter(map(tuple, read.select(*docs.columns).collect())) == Counter((*row, "own") for row in rows)
+    assert max(row[1] for row in read.groupBy(name).agg(F.sum(F.octet_length("text"))).collect()) <= 1000
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sharding.shard_documents(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and all(r.shard == "" and r.depth == 0 and r.shard_bytes == sum(len(row[1]) for row in rows) for r in found)
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 5, "b": 3, None: 1.5, "c": 0.01}, {"a": 1, "b": 1, "c": 1}, {"big": 0.5} | {str(i): 0.5 / 700 for i in range(700)}])
 def test_sources_stay_within_one_block_of_their_share(weights):
@@ -76,6 +117,33 @@ def test_neighbours_match_brute_force(spark):
     assert not {r.query_id for r in found} & set(odd)
 
 
+def nearest(spark, vectors, k):
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=k).orderBy("query_id", "rank").collect()
+    return {query: [r.vec_id for r in found if r.query_id == query] for query, _ in vectors if query % 20 == 0}
+
+
+def test_few_vectors_are_all_found(spark):
+    for seed in range(3):
+        vectors = [(i * 10, np.random.default_rng([seed, i]).normal(size=5).tolist()) for i in range(12)]
+        assert all(len(found) == 11 for found in nearest(spark, vectors, 20).values())
+
+
+def test_equal_products_go_to_the_smaller_ids(spark):
+    vectors = [(0, [1.0, 0.0, 0.0])] + [(i, [2.0, float(i), float(i * i % 17)]) for i in range(1, 20)] + [(i, [2.0, -float(i), 1.0]) for i in range(21, 31)]
+    assert nearest(spark, vectors, 20)[0] == [*range(1, 20), 21]
+
+
+def test_neighbours_at_the_usual_setting(spark, sf0001):
+    table = {r.vec_id: r.embedding for r in spark.read.parquet(f"{sf0001}/embeddings.parquet").collect() if r.embedding}
+    ids, points = np.array(list(table)), np.array(list(table.values()), float)
+    found = {}
+    for r in neighbours.search_embeddings(spark, sf0001).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = [len(found[q] & set([i for i in ids[np.lexsort((ids, -(points @ table[q])))] if i != q][:20])) / 20 for q in found]
+    assert len(found) == sum(i % 20 == 0 for i in table) and np.mean(hits) >= 0.9
+
+
 def test_differing_passages_are_counted_exactly(spark):
     sets = [(0, 0, 0), (1, 5, 5), (2, 40, 0), (3, 300, 200), (4, 1, 0)]
     pairs = spark.createDataFrame([(i, [f"{i}.{n}" for n in range(a)], [f"{i}.{n}" for n in range(b, b + 7)]) for i, a, b in sets],
