@@ -37,7 +37,7 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNKNOWN_PENALTY = 10.0
 STEPS = 1 << 16
 NEVER = -(1 << 61)
-REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ def _codes(text: str) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """A model's pieces with ids and scores.
+    """A model's pieces with ids and scores, and with id -1 the beginnings of pieces that are none themselves.
 
     ``joined`` marks the hashes of characters that stand together in some piece.
     """
@@ -77,13 +77,14 @@ class Vocabulary:
         for piece in known:
             codes = _codes(piece)
             joined[_pair(codes[:-1], codes[1:])] = True
-        return cls(known, written, min(score for _, score in known.values()) - round(UNKNOWN_PENALTY * STEPS),
+        begun = {piece[:n]: (-1, NEVER) for piece in known for n in range(1, len(piece))}
+        return cls(begun | known, written, min(score for _, score in known.values()) - round(UNKNOWN_PENALTY * STEPS),
                    next((i for i, p in enumerate(model.pieces) if p.type == UNKNOWN), 0),
                    max(map(len, known)), names.index("<0x00>") if "<0x00>" in names else -1, joined)
 
     def steps(self, text: str, at: int) -> list[tuple[int, int, int]]:
         """(length, piece id, score) of the pieces that start at a character; id -1 is an unknown one."""
-        found = [(n, *piece) for n in range(1, min(self.longest, len(text) - at) + 1) if (piece := self.pieces.get(text[at:at + n]))]
+        found = [(n, *piece) for n in range(1, min(self.longest, len(text) - at) + 1) if (piece := self.pieces.get(text[at:at + n])) and piece[0] >= 0]
         return found if found and found[0][0] == 1 else [(1, -1, self.unknown), *found]
 
     def cuts(self, text: str) -> np.ndarray:
@@ -91,10 +92,8 @@ class Vocabulary:
         codes = _codes(text)
         return np.flatnonzero(~self.joined[_pair(codes[:-1], codes[1:])]) + 1
 
-    def ids_of(self, char: str, piece: int) -> list[int]:
-        """A piece's ids: its own, or one for each byte of an unknown character."""
-        if piece >= 0:
-            return [piece]
+    def ids_of(self, char: str) -> list[int]:
+        """Ids of a character that no piece holds: one for each of its bytes, or the unknown piece."""
         return [self.first_byte + b for b in char.encode("utf-8", "replace")] if self.first_byte >= 0 else [self.unknown_id]
 
     def decode(self, ids: list[int]) -> str:
@@ -104,17 +103,23 @@ class Vocabulary:
 
 def best_path(vocabulary: Vocabulary, text: str) -> list[int]:
     """Piece ids of the best way to cut a stretch of text."""
-    best, came = [0] + [NEVER] * len(text), [(0, 0)] * (len(text) + 1)
-    for at in range(len(text)):
-        for length, piece, score in vocabulary.steps(text, at):
-            if best[at] + score > best[at + length]:
-                best[at + length] = best[at] + score
-                came[at + length] = (at, piece)
-    path, at = [], len(text)
-    while at:
-        before, piece = came[at]
-        path.append(vocabulary.ids_of(text[before], piece))
-        at = before
+    pieces, size = vocabulary.pieces, len(text)
+    best, came, found = [0] + [NEVER] * size, [0] * (size + 1), [-1] * (size + 1)
+    for at in range(size):
+        reached = best[at]
+        if pieces.get(text[at], (-1,))[0] < 0 and reached + vocabulary.unknown > best[at + 1]:
+            best[at + 1], came[at + 1] = reached + vocabulary.unknown, at
+        for end in range(at + 1, size + 1):
+            piece = pieces.get(text[at:end])
+            if piece is None:
+                break
+            score = reached + piece[1]
+            if score > best[end]:
+                best[end], came[end], found[end] = score, at, piece[0]
+    path = []
+    while size:
+        path.append([found[size]] if found[size] >= 0 else vocabulary.ids_of(text[size - 1]))
+        size = came[size]
     return [i for ids in reversed(path) for i in ids]
 
 
