@@ -5,7 +5,8 @@ at slot floor(k / w) and due by slot ceil((k + 1) / w); in every slot the
 released block with the earliest deadline goes next.  No source is then ever a
 whole block ahead of or behind its share.  Weights are taken exactly as given,
 so nothing adds up over a long mix.  The schedule is worked out on the driver,
-one step for each block of rows, and joined to the rows by range.
+one step for each block of rows, and joined to the rows by range.  Blocks grow
+with the table so that there are never more than about MOST_BLOCKS of them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from qalam.llm.common import read_documents
 
 BLOCK_ROWS = 64
+MOST_BLOCKS = 1_000_000
 ROWS_PER_RANGE = 4_000
 
 
@@ -60,16 +62,18 @@ def pfair_slots(weights: dict[str | None, float], blocks: dict[str | None, int])
 
 
 def with_slots(docs: DataFrame, weights: dict[str | None, float], id_col: str = "doc_id",
-               source_col: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
+               source_col: str = "source", block_rows: int | None = None) -> DataFrame:
     """Every row as (row, source, block, place, slot): its block, place in the block, and the block's slot.
 
     Rows of a source are taken in the order of their id's hash.  A null source
     is a source of its own; sources that ``weights`` leaves out get no slot
     and are removed.  When a source has run out the others go on at their own
-    pace, so every row of a weighted source is kept.
+    pace, so every row of a weighted source is kept.  Blocks have BLOCK_ROWS
+    rows, or a MOST_BLOCKS-th of the table if that is more.
     """
     spark = docs.sparkSession
     counts = {row[0]: row[1] for row in docs.groupBy(F.col(source_col).cast("string")).count().collect()}
+    block_rows = block_rows or max(BLOCK_ROWS, -(-sum(counts.values()) // MOST_BLOCKS))
     slots = pfair_slots(weights, {s: -(-n // block_rows) for s, n in counts.items()})
     schedule = spark.createDataFrame(pa.table({
         "source": pa.array([s for s, own in slots.items() for _ in own], pa.string()),
@@ -109,5 +113,5 @@ def order_by_mix(docs: DataFrame, position_col: str | None = None) -> DataFrame:
     for readers that do not keep the order of rows.
     """
     mixed = with_slots(docs, tempered_weights(docs)).orderBy("slot", "place")
-    position = F.col("slot") * BLOCK_ROWS + F.col("place")
+    position = F.shiftleft("slot", 32) + F.col("place")
     return mixed.select("row.*", *([position.alias(position_col)] if position_col else []))

@@ -12,6 +12,9 @@ picks, so an edit changes only the passages around it, however long the line.
 The first words of a text are cut more finely, which gives short texts several
 passages too.
 
+A fingerprint is the text's first lookup table, written as JSON, so stored
+fingerprints can be compared later without the texts (``fingerprint_likeness``).
+
 Everything is SQL functions over arrays, inside the executors' JVM.
 """
 
@@ -59,6 +62,24 @@ def lookup_table(digests: str) -> Column:
     return F.expr(_TABLE.format(digests=digests))
 
 
+def fingerprint(digests: str) -> Column:
+    """The lookup table of a column of digests as text."""
+    return F.to_json(lookup_table(digests))
+
+
+def fingerprint_likeness(a: str, b: str) -> Column:
+    """Share of passages, of both texts together, that two fingerprint columns have in common.
+
+    Null where the texts differ in more passages than one table can tell apart.
+    """
+    left, right = (f"from_json({c}, 'array<array<bigint>>')" for c in (a, b))
+    peeled = _PEEL.format(cells=_MINUS.format(a=left, b=right))
+    # Every digest is in one of the first 16 cells.
+    size = " + ".join(f"aggregate(slice({c}, 1, 16), 0L, (n, cell) -> n + cell[0])" for c in (left, right))
+    return F.expr(f"""transform(array({peeled}), x -> if(forall(x.cells, c -> c[0] = 0L and c[1] = 0L),
+        1 - x.found / ({size}), null))[0]""")
+
+
 def _dealt(pairs: DataFrame, tables: Column) -> DataFrame:
     """The pairs with their digests dealt to a number of tables, a power of two, by their low bits."""
     parts = pairs.withColumn("last", tables - 1).withColumn("part", F.explode(F.sequence(F.lit(0), "last")))
@@ -118,14 +139,12 @@ def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("edited", F.expr("concat(substring(text, 1, cast(n_chars as int) - half), ending)"))
     digests = edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "next",
                             passage_digests("text").alias("own"), passage_digests("edited").alias("changed"))
-    name = lambda digests: F.md5(lookup_table(digests).cast("string"))
-    versions = stored(digests.select("*", name("own").alias("fingerprint"), name("changed").alias("edited_fingerprint"),
-                                     *[F.size(c).alias(f"n_{c}") for c in ("own", "changed", "next")]), "sketches")
+    versions = stored(digests.select("*", *[F.size(c).alias(f"n_{c}") for c in ("own", "changed", "next")]), "sketches")
     against = F.explode(F.array(F.struct(F.lit("edited").alias("kind"), F.col("changed").alias("b")), F.struct(F.lit("next").alias("kind"), F.col("next").alias("b"))))
     pairs = versions.select("doc_id", F.col("own").alias("a"), against.alias("other"))
     differing = differing_passages(pairs.select(F.struct("doc_id", "other.kind").alias("pair"), "a", "other.b"))
     counts = differing.groupBy("pair.doc_id").agg(*[F.max(F.when(F.col("pair.kind") == kind, F.col("differing"))).alias(f"d_{kind}") for kind in ("edited", "next")])
     likeness = lambda gone, size: 1 - F.col(gone) / (F.col("n_own") + F.col(size))
     return versions.join(counts, "doc_id").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        "doc_id", "n_chars", "edited_sha256", fingerprint("own").alias("fingerprint"), fingerprint("changed").alias("edited_fingerprint"),
         likeness("d_edited", "n_changed").alias("near_edited"), likeness("d_next", "n_next").alias("near_next"))

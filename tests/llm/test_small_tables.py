@@ -1,5 +1,6 @@
 """The other corpus operators on small tables made up for the test, odd and empty ones included."""
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qalam.llm import language, mixing, neighbours, scoring, sharding, sketches, toxicity
+from qalam.llm.common import stored
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -97,6 +99,13 @@ def test_rows_get_the_slots_of_their_blocks(spark):
     assert sorted((r.source or "", r.block * 7 + r.place) for r in rows) == sorted((s or "", i) for s, n in counts.items() for i in range(n))
 
 
+def test_blocks_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 10)
+    docs = spark.createDataFrame([(i, "t", "en", "ab"[i % 3 == 0]) for i in range(3000)], DOCS)
+    rows = mixing.with_slots(docs, {"a": 1.0, "b": 1.0}).collect()
+    assert len(rows) == 3000 and Counter(Counter((r.source, r.block) for r in rows).values()) == {300: 9, 200: 1, 100: 1}
+
+
 def test_mix_keeps_all_rows_and_columns(spark):
     docs = spark.createDataFrame([(i, "t", "en", None if i % 5 == 0 else "ab"[i % 2]) for i in range(300)], DOCS).withColumn("slot", F.lit(7))
     mixed = mixing.order_by_mix(docs)
@@ -164,6 +173,22 @@ def test_a_long_line_shares_passages_with_its_edited_text(spark, tmp_path):
     assert rows[4].near_edited == rows[5].near_edited == 1
 
 
+def test_stored_fingerprints_tell_the_likeness(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    texts = [" ".join("".join(map(chr, rng.integers(97, 123, 5))) for _ in range(n)) for n in (30, 45, 60, 20, 3000)] + [None, "", "ü 😀"]
+    docs = spark.createDataFrame([(3 * i, t, "en", "s") for i, t in enumerate(texts)], DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = stored(sketches.fingerprint_documents(spark, str(tmp_path)), "test-fingerprints")
+    rows = {r.doc_id: r for r in found.withColumn("likeness", sketches.fingerprint_likeness("fingerprint", "edited_fingerprint")).collect()}
+    for i, text in enumerate(texts):
+        text, after = text or "", texts[i - 1] or ""
+        edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
+        assert rows[3 * i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and rows[3 * i].n_chars == len(text)
+        assert (rows[3 * i].fingerprint == rows[3 * i].edited_fingerprint) == (edited == text)
+        assert rows[3 * i].likeness == (None if i == 4 else pytest.approx(rows[3 * i].near_edited))
+    assert rows[15].fingerprint == rows[18].fingerprint
+
+
 def test_backoff_scores_match_direct_counts(spark):
     texts = ["a b a b c", "a b d", None, "", "c c c", "!"]
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], DOCS)
