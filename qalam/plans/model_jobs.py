@@ -15,6 +15,7 @@ import logging
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDFModel
@@ -191,13 +192,20 @@ class Workspace:
         return self._detector_path
 
 
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES: dict[tuple[str, str, int | None], Workspace] = {}
 _WS_LOCK = threading.Lock()
 
 
+def _inputs_state(spark: SparkSession, base_dir: str) -> int | None:
+    """A number that changes with the names, sizes and times of the files that detectors are made from."""
+    paths = [tables.table_path(base_dir, name) for name in ("corpus_rows", "stopwords")]
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def workspace(spark: SparkSession, base_dir: str) -> Workspace:
-    """The shared workspace of ``base_dir`` in this application."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    """The shared workspace of ``base_dir`` in this application; a new one once its tables have changed."""
+    key = (spark.sparkContext.applicationId, base_dir, _inputs_state(spark, base_dir))
     with _WS_LOCK:
         if key not in _WORKSPACES:
             _WORKSPACES[key] = Workspace(spark, base_dir)
@@ -269,35 +277,31 @@ def fit_all(ws: Workspace, names=mo.MODEL_NAMES, parallelism: int = len(mo.MODEL
         list(pool.map(ws.fitted, names))
 
 
+def written_scores(parts: list[DataFrame], purpose: str) -> DataFrame:
+    """Scored frames as one written table, so that each text is scored once."""
+    scores = reduce(DataFrame.unionByName, parts)
+    path = fresh_dir(scores.sparkSession, purpose)
+    files.write_parquet(scores, path)
+    return scores.sparkSession.read.schema(scores.schema).parquet(path)
+
+
+def _all_scores(ws: Workspace, names, eval_set: str) -> DataFrame:
+    return written_scores([ws.scores(n, eval_set).withColumn("model", F.lit(n)) for n in names], f"scores-{eval_set}")
+
+
 def train_compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each classifier's validation accuracy, weighted F1, exact AUC and fit seconds.
 
-    The four classifiers are fitted concurrently (see ``fit_all``).
+    The four classifiers are fitted one after another, so that their fit times compare.
     """
     ws = workspace(spark, base_dir)
-    fit_all(ws)
-    parts = []
-    for name in mo.MODEL_NAMES:
-        _, seconds = ws.fitted(name)
-        parts.append(ws.scores(name, "validation").select(
-            F.lit(name).alias("model"), "label", "score", "prediction", F.lit(seconds).alias("secs")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    metrics = scored_metrics(union, ["model"])
+    fit_all(ws, parallelism=1)
+    metrics = scored_metrics(_all_scores(ws, mo.MODEL_NAMES, "validation"), ["model"])
     times = spark.createDataFrame([(n, float(ws.fitted(n)[1])) for n in mo.MODEL_NAMES],
                                   "model string, train_time_sec double")
     return metrics.join(times, "model").select("model", "accuracy", "f1_score", "auc", "train_time_sec")
 
 
-def _all_scores(ws: Workspace, names, eval_set: str) -> DataFrame:
-    parts = [ws.scores(n, eval_set).withColumn("model", F.lit(n)) for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def evaluate_on_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each fitted classifier on the test documents: rows, accuracy, weighted F1, exact AUC."""
     ws = workspace(spark, base_dir)

@@ -7,7 +7,6 @@ already cleaned and hashed, so that a refit costs no text processing.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,9 @@ from qalam.operators import corpus as co
 from qalam.operators import evaluation as ev
 from qalam.operators import features as fe
 from qalam.operators import models as mo
-from qalam.plans.model_jobs import Workspace, workspace
+from qalam.plans.model_jobs import Workspace, workspace, written_scores
 from qalam.session import fresh_dir
-from qalam.sources import files, tables
+from qalam.sources import tables
 from qalam.streaming import inbox as ib
 
 FOLDS = 3
@@ -29,14 +28,6 @@ RETRAIN_UNTIL = "2026-05-09 00:00:00+00:00"
 FITS_AT_ONCE = 4
 
 
-def _written(parts: list[DataFrame], purpose: str) -> DataFrame:
-    """Scored frames as one written table, so that each text is scored once."""
-    scores = reduce(DataFrame.unionByName, parts)
-    path = fresh_dir(scores.sparkSession, purpose)
-    files.write_parquet(scores, path)
-    return scores.sparkSession.read.schema(scores.schema).parquet(path)
-
-
 def _flagged_share(where=None):
     """Share of the rows that are scored as machine-written."""
     machine = (F.col("score") <= 0.5).cast("double")
@@ -62,7 +53,7 @@ def tune_logistic(spark: SparkSession, base_dir: str, reg_params: tuple[float, .
             .withColumn("reg_param", F.lit(reg))
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        scores = _written(list(pool.map(score, [(r, k) for r in reg_params for k in range(FOLDS)])), "tuning")
+        scores = written_scores(list(pool.map(score, [(r, k) for r in reg_params for k in range(FOLDS)])), "tuning")
     counts = scores.groupBy("reg_param").agg(F.count("*").alias("documents"))
     aucs = ev.exact_auc(scores, ["reg_param", "fold"]).groupBy("reg_param").agg(F.avg("auc").alias("mean_auc"))
     table = counts.join(aucs, "reg_param").collect()
@@ -86,7 +77,7 @@ def unseen_generator_test(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("left_out", F.lit(name))
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        unseen = _written(list(pool.map(score, names)), "unseen_generators")
+        unseen = written_scores(list(pool.map(score, names)), "unseen_generators")
     full = PipelineModel([*ws.feature_model().stages[-2:], ws.fitted("GBT")[0]])
     seen = mo.scored(full, "GBT", test.where("generated_by <> 'human'"), ["generated_by"]) \
         .groupBy("generated_by").agg(_flagged_share().alias("seen_rate"))
@@ -114,7 +105,7 @@ def new_labelled_texts(ws: Workspace) -> DataFrame:
     for stage in fe.text_stages(ws.stop_words()):
         texts = stage.transform(texts)
     texts = texts.select("label", F.col("arrival.written_at").alias("written_at"), fe.CHARS_COL, fe.PUNCT_COL, fe.TF_COL)
-    return _written([texts], "new_texts")
+    return written_scores([texts], "new_texts")
 
 
 def retrain_with_inbox(spark: SparkSession, base_dir: str, until: str = RETRAIN_UNTIL) -> DataFrame:
@@ -132,7 +123,7 @@ def retrain_with_inbox(spark: SparkSession, base_dir: str, until: str = RETRAIN_
     detectors = {"current": PipelineModel([*ws.feature_model().stages[-2:], ws.fitted("GBT")[0]]), "retrained": refit}
     held_out = {"corpus_test": text.where("set = 'test'"), "inbox_latest": fresh.where(~early)}
     group = ["detector", "eval_set"]
-    scores = _written([mo.scored(model, "GBT", rows, ["label"]).withColumns({"detector": F.lit(d), "eval_set": F.lit(e)})
+    scores = written_scores([mo.scored(model, "GBT", rows, ["label"]).withColumns({"detector": F.lit(d), "eval_set": F.lit(e)})
                        for d, model in detectors.items() for e, rows in held_out.items()], "retraining")
     quality = scores.groupBy(*group).agg(F.count("*").alias("texts"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
     grid = spark.createDataFrame([(d, e) for d in detectors for e in held_out], "detector string, eval_set string")

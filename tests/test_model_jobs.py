@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def test_compare_models_beats_majority_class_on_validation(spark, sf001):
     assert sorted(r.model for r in table) == sorted(mo.MODEL_NAMES)
     for r in table:
         assert 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.f1_score <= 1.0
-        assert r.auc is None or 0.0 <= r.auc <= 1.0
+        assert 0.75 <= r.auc <= 1.0
         assert r.train_time_sec > 0
     labels = [r.label for r in mj.workspace(spark, sf001).feature_table().where("set = 'validation'").collect()]
     majority = max(labels.count(0), labels.count(1)) / len(labels)
@@ -99,3 +101,12 @@ def test_model_roc_curves_run_from_origin_to_one(spark, sf001):
         assert (pts[0].fpr, pts[0].tpr) == (0.0, 0.0)
         assert (pts[-1].fpr, pts[-1].tpr) == (1.0, 1.0)
         assert all(a.fpr <= b.fpr and a.tpr <= b.tpr for a, b in zip(pts, pts[1:]))
+
+
+def test_changed_tables_give_a_new_workspace(spark, odd, tmp_path):
+    for name in ("corpus_rows", "stopwords"):
+        shutil.copy(f"{odd}/{name}.parquet", tmp_path)
+    first = mj.workspace(spark, str(tmp_path))
+    assert mj.workspace(spark, str(tmp_path)) is first
+    shutil.copy(f"{odd}/stopwords.parquet", tmp_path / "corpus_rows.parquet")
+    assert mj.workspace(spark, str(tmp_path)) is not first
