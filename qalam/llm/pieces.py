@@ -37,7 +37,7 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNKNOWN_PENALTY = 10.0
 STEPS = 1 << 16
 NEVER = -(1 << 61)
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
+REMEMBERED, REMEMBERED_LENGTH, SOLVED_AT_ONCE = 500_000, 40, 10_000
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -48,11 +48,18 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def _step(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of strings from those without their last characters."""
+    return (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + codes + np.uint64(1)
+
+
 @dataclass
 class Vocabulary:
     """A model's pieces with ids and scores, and with id -1 the beginnings of pieces that are none themselves.
 
     ``joined`` marks the hashes of characters that stand together in some piece.
+    ``hashes``, in order, ``numbers`` and ``scores`` are the pieces again for
+    looking up many at once, and ``marked`` tells which hashes are worth a look.
     """
 
     pieces: dict[str, tuple[int, int]]
@@ -62,6 +69,10 @@ class Vocabulary:
     longest: int
     first_byte: int
     joined: np.ndarray
+    hashes: np.ndarray
+    numbers: np.ndarray
+    scores: np.ndarray
+    marked: np.ndarray
     solved: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
@@ -77,10 +88,20 @@ class Vocabulary:
         for piece in known:
             codes = _codes(piece)
             joined[_pair(codes[:-1], codes[1:])] = True
+        hashes = np.zeros(len(known), np.uint64)
+        for at in range(max(map(len, known))):
+            rows = [(i, ord(piece[at])) for i, piece in enumerate(known) if len(piece) > at]
+            place, codes = np.array(rows, np.uint64).T
+            hashes[place.astype(int)] = _step(hashes[place.astype(int)], codes)
+        order = np.argsort(hashes)
+        numbers, scores = np.array(list(known.values()), np.int64)[order].T
+        marked = np.zeros(1 << 22, bool)
+        marked[hashes >> np.uint64(42)] = True
         begun = {piece[:n]: (-1, NEVER) for piece in known for n in range(1, len(piece))}
         return cls(begun | known, written, min(score for _, score in known.values()) - round(UNKNOWN_PENALTY * STEPS),
                    next((i for i, p in enumerate(model.pieces) if p.type == UNKNOWN), 0),
-                   max(map(len, known)), names.index("<0x00>") if "<0x00>" in names else -1, joined)
+                   max(map(len, known)), names.index("<0x00>") if "<0x00>" in names else -1, joined,
+                   hashes[order], numbers, scores, marked)
 
     def steps(self, text: str, at: int) -> list[tuple[int, int, int]]:
         """(length, piece id, score) of the pieces that start at a character; id -1 is an unknown one."""
@@ -123,21 +144,58 @@ def best_path(vocabulary: Vocabulary, text: str) -> list[int]:
     return [i for ids in reversed(path) for i in ids]
 
 
-def trace(vocabulary: Vocabulary, text: str) -> list[int]:
-    """Piece ids of a text between two given crossings, stretch by stretch."""
-    solved, ids, start = vocabulary.solved, [], 0
+def solve(vocabulary: Vocabulary, stretches: list[str]) -> list[list[int]]:
+    """``best_path`` of many short stretches, all of them a character at a time."""
+    order = sorted(range(len(stretches)), key=lambda i: -len(stretches[i]))
+    sizes = np.array([len(stretches[i]) for i in order])
+    longer = [int(np.searchsorted(-sizes, -at)) for at in range(sizes[0] + 1)]
+    codes = np.zeros((len(sizes), sizes[0]), np.uint64)
+    codes[np.arange(sizes[0]) < sizes[:, None]] = _codes("".join(stretches[i] for i in order))
+    best = np.full((len(sizes), sizes[0] + 1), NEVER)
+    best[:, 0] = 0
+    came, found = np.zeros(best.shape, np.int32), np.full(best.shape, -1, np.int32)
+    for at in range(sizes[0]):
+        hashes = np.zeros(longer[at], np.uint64)
+        for end in range(at + 1, min(at + vocabulary.longest, int(sizes[0])) + 1):
+            hashes = _step(hashes[:longer[end - 1]], codes[:longer[end - 1], end - 1])
+            rows = np.flatnonzero(vocabulary.marked[hashes >> np.uint64(42)])
+            place = np.searchsorted(vocabulary.hashes, hashes[rows])
+            place[place == len(vocabulary.hashes)] = 0
+            known = vocabulary.hashes[place] == hashes[rows]
+            rows, place = rows[known], place[known]
+            piece, score = vocabulary.numbers[place], vocabulary.scores[place]
+            if end == at + 1:
+                other = np.setdiff1d(np.arange(len(hashes)), rows, assume_unique=True)
+                rows, piece = np.append(rows, other), np.append(piece, np.full(len(other), -1))
+                score = np.append(score, np.full(len(other), vocabulary.unknown))
+            total = best[rows, at] + score
+            better = total > best[rows, end]
+            rows = rows[better]
+            best[rows, end], came[rows, end], found[rows, end] = total[better], at, piece[better]
+    solved: list[list[int]] = [[]] * len(stretches)
+    for i, before, pieces in zip(order, came.tolist(), found.tolist(), strict=True):
+        path, at = [], len(stretches[i])
+        while at:
+            path += [pieces[at]] if pieces[at] >= 0 else vocabulary.ids_of(stretches[i][at - 1])[::-1]
+            at = before[at]
+        solved[i] = path[::-1]
+    return solved
+
+
+def trace(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
+    """Piece ids of texts between given crossings, stretch by stretch."""
+    solved = vocabulary.solved
     if len(solved) > REMEMBERED:
         solved.clear()
-    for end in [*vocabulary.cuts(text).tolist(), len(text)]:
-        stretch = text[start:end]
-        found = solved.get(stretch)
-        if found is None:
-            found = best_path(vocabulary, stretch)
-            if len(stretch) <= REMEMBERED_LENGTH:
-                solved[stretch] = found
-        ids += found
-        start = end
-    return ids
+    parts = []
+    for text in texts:
+        cuts = [0, *vocabulary.cuts(text).tolist(), len(text)]
+        parts.append([text[start:end] for start, end in zip(cuts, cuts[1:], strict=False)])
+    unsolved = list({part for own in parts for part in own if part and part not in solved and len(part) <= REMEMBERED_LENGTH})
+    for start in range(0, len(unsolved), SOLVED_AT_ONCE):
+        some = unsolved[start:start + SOLVED_AT_ONCE]
+        solved.update(zip(some, solve(vocabulary, some), strict=True))
+    return [[i for part in own for i in (solved.get(part) or best_path(vocabulary, part))] for own in parts]
 
 
 def _all_ways(vocabulary: Vocabulary, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +281,7 @@ def _encode_long(rows: DataFrame, shared, chunk: int) -> DataFrame:
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [trace(shared.value, text[enter:size + leave]) for text, size, enter, leave in zip(*[batch[c] for c in ("text", "size", "enter", "leave")], strict=True)]
+            found = trace(shared.value, [text[enter:size + leave] for text, size, enter, leave in zip(*[batch[c] for c in ("text", "size", "enter", "leave")], strict=True)])
             yield pd.DataFrame({"key": batch["key"], "chunk": batch["chunk"], "pieces": found})
 
     texts = rows.select("key", "text")
@@ -251,7 +309,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
         for batch in batches:
             part = np.cumsum(batch["text"].str.len().to_numpy(np.int64)) // CHARS_AT_ONCE
             for _, some in batch.groupby(part):
-                found = [trace(shared.value, SPACE + text.replace(" ", SPACE)) if text else [] for text in some["text"]]
+                found = trace(shared.value, [SPACE + text.replace(" ", SPACE) if text else "" for text in some["text"]])
                 exact = [shared.value.decode(ids) == text for ids, text in zip(found, some["text"], strict=True)]
                 yield pd.DataFrame({"id": some["id"], "n_pieces": [len(ids) for ids in found], "pieces": found, "exact": exact} | {c: some[c] for c in passed_on})
 

@@ -18,7 +18,7 @@ def vocabulary():
 def in_chunks(vocabulary, text, chunk):
     parts = list(pieces.chunks_of(text, chunk, vocabulary.longest))
     states = pieces.crossings([pieces.transfer_matrix(vocabulary, part, size) for _, part, size in parts])
-    return [i for (_, part, size), enter, leave in zip(parts, states, states[1:], strict=False) for i in pieces.trace(vocabulary, part[enter:size + leave])]
+    return [i for (_, part, size), enter, leave in zip(parts, states, states[1:], strict=False) for i in pieces.trace(vocabulary, [part[enter:size + leave]])[0]]
 
 
 def made_up_texts():
@@ -50,6 +50,12 @@ def test_best_path_beats_every_other(vocabulary):
         assert sum(scores[i] for i in pieces.best_path(vocabulary, word)) == max(ways(word))[0]
 
 
+def test_many_stretches_are_solved_at_once(vocabulary):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("▁theing漢aé", k=rng.randint(1, 20))) for _ in range(500)]
+    assert pieces.solve(vocabulary, words) == [pieces.best_path(vocabulary, word) for word in words]
+
+
 def test_rows_of_all_lengths(spark, vocabulary):
     texts = ["", " ", "  two  spaces\n\n", "héllo wörld", "漢字 😀 x", None, "a" * 5000, "tab\tend ", "word " * 3000, *made_up_texts()]
     rows = [(i, text, -i) for i, text in enumerate(texts)]
