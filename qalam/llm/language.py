@@ -124,6 +124,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
         posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         return pd.DataFrame({"lang": np.array(model.languages, object)[best], "score": posterior})
 
+    # Otherwise a filter on the result would run the model a second time.
+    predict = predict.asNondeterministic()
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(unknown)
 
