@@ -8,10 +8,10 @@ of its own.  All of it is DataFrame aggregation and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalam.llm.common import read_documents
+from qalam.llm.common import read_documents, stored
 from qalam.session import fresh_dir
 
 SHARD_BYTES = 64 << 20
@@ -27,14 +27,14 @@ def _byte_counts(placed: DataFrame, depth: int) -> DataFrame:
         .agg(F.sum("n_bytes").alias("shard_bytes"), (F.min("low") == F.max("high")).alias("whole"))
 
 
-def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Shard of every row: id, n_bytes, shard (its hash prefix in bits), depth, shard_bytes.
+def _in_shards(docs: DataFrame, kept: Column, id_col: str, text_col: str, max_bytes: int) -> DataFrame:
+    """(kept, n_bytes, shard, depth, shard_bytes) of every row.
 
-    A null text has no bytes.  Rows that repeat an id share a shard, however
-    large they are together.  An empty table gives no rows.
+    The list of shards is written first, so Spark knows its size and can send
+    it to the rows, which then need no shuffle to find their shard.
     """
     size = F.coalesce(F.octet_length(F.col(text_col)).cast("long"), F.lit(0).cast("long"))
-    placed = docs.select(F.col(id_col).alias("id"), size.alias("n_bytes"),
+    placed = docs.select(kept.alias("kept"), size.alias("n_bytes"),
                          F.lpad(F.bin(F.xxhash64(F.col(id_col))), HASH_BITS, "0").alias("bits"))
     total = placed.agg(F.sum("n_bytes")).first()[0] or 0
     depth = min(HASH_BITS, max(1, total // max_bytes).bit_length() + 3)
@@ -47,13 +47,22 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     split = buckets.where(~F.col("fits")).select((F.col("depth") + 1).alias("depth"), F.col("shard").alias("parent"))
     leaves = buckets.where("fits").withColumn("parent", F.expr("substring(shard, 1, depth - 1)"))
     leaves = leaves.where("depth = 0").unionByName(leaves.where("depth > 0").join(split, ["depth", "parent"], "left_semi"), True)
-    leaves = leaves.select("depth", "shard", "shard_bytes")
+    leaves = stored(leaves.select("depth", "shard", "shard_bytes"), "shards")
     depths = sorted(row[0] for row in leaves.select("depth").distinct().collect())
     if not depths:
-        return placed.select(F.col("id").alias(id_col), "n_bytes", F.lit("").alias("shard"), F.lit(0).alias("depth"), F.lit(0).cast("long").alias("shard_bytes"))
+        return placed.select("kept", "n_bytes", F.lit("").alias("shard"), F.lit(0).alias("depth"), F.lit(0).cast("long").alias("shard_bytes"))
     candidates = placed.withColumn("depth", F.explode(F.array(*map(F.lit, depths)))) \
         .withColumn("shard", F.expr("substring(bits, 1, depth)"))
-    return candidates.join(leaves, ["depth", "shard"]).select(F.col("id").alias(id_col), "n_bytes", "shard", "depth", "shard_bytes")
+    return candidates.join(leaves, ["depth", "shard"]).select("kept", "n_bytes", "shard", "depth", "shard_bytes")
+
+
+def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Shard of every row: id, n_bytes, shard (its hash prefix in bits), depth, shard_bytes.
+
+    A null text has no bytes.  Rows that repeat an id share a shard, however
+    large they are together.  An empty table gives no rows.
+    """
+    return _in_shards(docs, F.col(id_col), id_col, text_col, max_bytes).withColumnRenamed("kept", id_col)
 
 
 def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = SHARD_BYTES) -> str:
@@ -65,9 +74,7 @@ def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     name = "shard"
     while name.lower() in map(str.lower, docs.columns):
         name += "_"
-    shards = assign_shards(docs, id_col, text_col, max_bytes).select(F.col(id_col).alias("id"), F.concat(F.lit("b"), "shard").alias("bits")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own")).join(shards, F.col("own").eqNullSafe(F.col("id"))) \
-        .select("row.*", F.col("bits").alias(name))
+    rows = _in_shards(docs, F.struct("*"), id_col, text_col, max_bytes).select("kept.*", F.concat(F.lit("b"), "shard").alias(name))
     rows.repartition(name).write.partitionBy(name).parquet(path)
     return name
 
