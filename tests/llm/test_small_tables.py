@@ -189,18 +189,27 @@ def test_stored_fingerprints_tell_the_likeness(spark, tmp_path):
     assert rows[15].fingerprint == rows[18].fingerprint
 
 
-def test_backoff_scores_match_direct_counts(spark):
-    texts = ["a b a b c", "a b d", None, "", "c c c", "!"]
+@pytest.mark.parametrize("block_chars", [scoring.BLOCK_CHARS, 5])
+def test_backoff_scores_match_direct_counts(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(scoring, "BLOCK_CHARS", block_chars)
+    texts = ["a b a b c", "a b d", None, "", "c c c", "!", "a b a b c", "d a b a", "c", "a b a b c c c c"]
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], DOCS)
     words = [["", *re.findall(r"\w+", t or "")] for t in texts]
-    pairs = Counter(p for w in words for p in zip(w, w[1:], strict=False))
-    starts, single = Counter(), Counter()
-    for (first, second), n in pairs.items():
-        starts[first] += n
-        single[second] += n
-    total = sum(single.values())
-    for row in scoring.backoff_scores(docs).collect():
-        own = list(zip(words[row.doc_id], words[row.doc_id][1:], strict=False))
-        logs = [math.log(pairs[p] / starts[p[0]] if pairs[p] > 1 else 0.4 * single[p[1]] / total) for p in own]
-        assert row.n_words == len(own)
-        assert row.score == (pytest.approx(sum(logs) / len(logs)) if logs else None)
+    single, pairs, triples = (Counter(g for w in words for g in zip(*[w[i:] for i in range(n)], strict=False)) for n in (1, 2, 3))
+    starts = Counter(w for own in words for w in own[:-1])
+    total = sum(len(own) - 1 for own in words)
+
+    def score(own, i):
+        first, last = own[i - 1], own[i]
+        by_pair = pairs[first, last] / starts[first] if pairs[first, last] > 1 else 0.4 * single[last,] / total
+        if i == 1:
+            return by_pair
+        triple = triples[own[i - 2], first, last]
+        return triple / pairs[own[i - 2], first] if triple > 1 else 0.4 * by_pair
+
+    found = {r.doc_id: r for r in scoring.backoff_scores(docs).collect()}
+    assert sorted(found) == list(range(len(texts)))
+    for i, own in enumerate(words):
+        logs = [math.log(score(own, at)) for at in range(1, len(own))]
+        assert found[i].n_words == len(logs)
+        assert found[i].score == (pytest.approx(sum(logs) / len(logs)) if logs else None)
