@@ -42,7 +42,7 @@ def test_authors_are_told_apart(spark, sf001):
 def test_topics_follow_the_words(spark):
     subjects = ["star moon orbit comet planet".split(), "bread yeast flour oven crust".split()]
     rows = [(("sky", "kitchen")[i % 2], [subjects[i % 2][(i * j) % 5] for j in range(1, 9)] + ["", "the"]) for i in range(200)]
-    docs = spark.createDataFrame([*rows, ("none", [""]), ("none", None), (None, ["star", "moon"])], "author string, words array<string>")
+    docs = spark.createDataFrame([*rows, ("none", [""]), ("none", None), (None, ["moon", "orbit"])], "author string, words array<string>")
     found = topic_shares(docs, "words", "author", topics=2).collect()
     shares = {(r.author, r.topic): r.share for r in found}
     assert {r.author for r in found} == {"sky", "kitchen", None}
