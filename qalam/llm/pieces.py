@@ -280,9 +280,12 @@ def _encode_long(rows: DataFrame, shared, chunk: int) -> DataFrame:
                 yield pd.DataFrame(waiting, columns=["key", "chunk", "text", "size"])
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at_once = max(1, CHARS_AT_ONCE // chunk)
         for batch in batches:
-            found = trace(shared.value, [text[enter:size + leave] for text, size, enter, leave in zip(*[batch[c] for c in ("text", "size", "enter", "leave")], strict=True)])
-            yield pd.DataFrame({"key": batch["key"], "chunk": batch["chunk"], "pieces": found})
+            for start in range(0, len(batch), at_once):
+                some = batch.iloc[start:start + at_once]
+                found = trace(shared.value, [text[enter:size + leave] for text, size, enter, leave in zip(*[some[c] for c in ("text", "size", "enter", "leave")], strict=True)])
+                yield pd.DataFrame({"key": some["key"], "chunk": some["chunk"], "pieces": found})
 
     texts = rows.select("key", "text")
     states = texts.mapInPandas(weigh, "key string, chunk int, scores binary, ties binary") \
