@@ -184,10 +184,12 @@ class Workspace:
 
     def detector_path(self) -> str:
         """Where the detector was saved; saves it first when needed."""
+        # Fitted before the lock is taken, since a fit that runs in another thread needs the lock to end.
+        detector = self.detector() if self._detector_path is None else None
         with self.lock:
             if self._detector_path is None:
                 path = f"{self.root}/detector"
-                self.detector().write().overwrite().save(path)
+                detector.write().overwrite().save(path)
                 self._detector_path = path
         return self._detector_path
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,15 @@ def test_changed_tables_give_a_new_workspace(spark, odd, tmp_path):
     assert mj.workspace(spark, str(tmp_path)) is first
     shutil.copy(f"{odd}/stopwords.parquet", tmp_path / "corpus_rows.parquet")
     assert mj.workspace(spark, str(tmp_path)) is not first
+
+
+def test_other_fits_go_on_while_the_detector_is_fitted(spark, sf001, monkeypatch):
+    ws = mj.Workspace(spark, sf001)
+
+    def fitted(name):
+        with ThreadPoolExecutor(1) as pool:
+            raise InterruptedError(pool.submit(ws.lock.acquire, timeout=5).result())
+
+    monkeypatch.setattr(ws, "fitted", fitted)
+    with pytest.raises(InterruptedError, match="True"):
+        ws.detector_path()
