@@ -71,13 +71,16 @@ class Inbox:
     ``by_arrival`` each file lies in a folder of its own,
     ``arrived_micros=<time>/file_name=<name>``, as ``DataFrameWriter.partitionBy``
     lays them out; name and time then come from the folders and are exact on any
-    storage.  ``files_per_trigger`` bounds each micro-batch.
+    storage.  ``files_per_trigger`` or ``bytes_per_trigger`` bounds each
+    micro-batch; bytes suit an inbox of many small files, since every
+    micro-batch has a fixed cost.
     """
 
     path: str
     files_per_trigger: int | None = None
     names_root: str | None = None
     by_arrival: bool = False
+    bytes_per_trigger: int | None = None
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """Streaming frame of inbox files: file_name, written_at, content (the whole file)."""
@@ -87,6 +90,8 @@ class Inbox:
                   .option("latestFirst", "false"))
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.files_per_trigger))
+        if self.bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", str(self.bytes_per_trigger))
         if self.by_arrival:
             files = reader.schema("value string, arrived_micros long, file_name string").load(self.path)
             return files.select("file_name", F.timestamp_micros("arrived_micros").alias("written_at"), F.col("value").alias("content"))

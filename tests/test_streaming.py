@@ -79,6 +79,16 @@ def test_batch_size_does_not_change_records(spark, folder):
     assert one.exceptAll(all_at_once).count() == 0 and all_at_once.exceptAll(one).count() == 0
 
 
+def test_small_files_share_a_batch_bounded_by_bytes(spark, folder):
+    inbox = f"{folder}/inbox"
+    for i in range(12):
+        _write(inbox, f"f{i}.json", FILE_B, 1_700_000_000 + i)
+    for size, batches in ((1 << 20, 1), (1, 12)):
+        out = jobs.InboxOutput(f"{folder}/out{size}")
+        assert jobs.parse_inbox(spark, Inbox(inbox, bytes_per_trigger=size), out.out_dir).count() == 24
+        assert len([n for n in os.listdir(f"{out.checkpoint('records')}/commits") if n.isdigit()]) == batches
+
+
 def test_following_takes_new_files_until_stopped(spark, folder):
     inbox, out = f"{folder}/inbox", f"{folder}/out"
     _write(inbox, "a.json", FILE_A, 1_700_000_000)
