@@ -106,10 +106,10 @@ def test_model_roc_curves_run_from_origin_to_one(spark, sf001):
 
 def test_changed_tables_give_a_new_workspace(spark, odd, tmp_path):
     for name in ("corpus_rows", "stopwords"):
-        shutil.copy(f"{odd}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{odd}/{name}.parquet", tmp_path / f"{name}.parquet")
     first = mj.workspace(spark, str(tmp_path))
     assert mj.workspace(spark, str(tmp_path)) is first
-    shutil.copy(f"{odd}/stopwords.parquet", tmp_path / "corpus_rows.parquet")
+    shutil.copyfile(f"{odd}/stopwords.parquet", tmp_path / "corpus_rows.parquet")
     assert mj.workspace(spark, str(tmp_path)) is not first
 
 
@@ -123,3 +123,10 @@ def test_other_fits_go_on_while_the_detector_is_fitted(spark, sf001, monkeypatch
     monkeypatch.setattr(ws, "fitted", fitted)
     with pytest.raises(InterruptedError, match="True"):
         ws.detector_path()
+
+
+def test_large_training_tables_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(mo, "ROWS_PER_TASK", 100)
+    sizes = lambda df: df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert max(sizes(mo.dealt_for_fit(spark.range(0, 5000, 1, 2)))) <= 110
+    assert sizes(mo.dealt_for_fit(spark.range(0, 100, 1, 2))) == [50, 50]
