@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from qalam.operators.topics import topic_shares
 from qalam.plans import authorship_jobs as aj
@@ -52,6 +53,19 @@ def test_topics_follow_the_words(spark):
     assert topic_shares(docs.limit(0), "words", "author").collect() == []
 
 
+def test_texts_are_not_read_again_for_every_iteration(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(word):
+        reads.add(1)
+        return [word, "orbit" if word < "n" else "flour"]
+
+    words = F.udf(seen, "array<string>").asNondeterministic()
+    docs = spark.createDataFrame([("a", w) for w in ("moon", "oven", "comet", "yeast") * 5], "author string, word string")
+    assert topic_shares(docs.select("author", words("word").alias("words")), "words", "author", topics=2).count() == 2
+    assert 20 <= reads.value <= 20 * 8
+
+
 def test_shares_of_each_author_add_up(spark, odd):
     totals = defaultdict(float)
     for r in wj.abstract_topics(spark, odd).collect():
