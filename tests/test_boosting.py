@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from qalam.operators import boosting as bo
 from qalam.operators import models as mo
+from qalam.plans import model_jobs as mj
 
 
 def _table(spark, count: int = 400):
@@ -42,3 +43,13 @@ def test_trees_equal_those_of_mllib(spark, monkeypatch, tmp_path):
 
 def test_other_settings_go_to_mllib():
     assert isinstance(mo.make_classifier("GBT", {"subsamplingRate": 0.5}), GBTClassifier)
+
+
+def test_detector_of_a_large_table_is_saved_and_scores_alike(spark, sf001, monkeypatch):
+    monkeypatch.setattr(bo, "SMALL_TABLE", 0)
+    monkeypatch.setitem(mo.DEFAULTS, "GBT", (bo.BoostedTrees, {"maxIter": 2, "maxDepth": 3}))
+    ws = mj.Workspace(spark, sf001)
+    monkeypatch.setattr(mj, "workspace", lambda *_: ws)
+    rows = mj.save_detector(spark, sf001).collect()
+    assert isinstance(ws.fitted("GBT")[0], bo.BoostedTreesModel)
+    assert rows and all(r.score_saved == r.score_loaded for r in rows)
