@@ -2,7 +2,7 @@
 
 A text is cut into the vocabulary pieces with the highest total score; of equal
 ones, the way whose last piece is longest, then the one before it, and so on.
-Texts are worked on in chunks, so a giant document spreads over many tasks.  A
+Giant texts are worked on in chunks, which spread over many tasks.  A
 piece may cross a chunk's border, so each chunk first yields a matrix: the best
 score from every way to enter it to every way to leave it, counted in characters
 taken by the crossing piece.  Matrices combine associatively under (max, +).
@@ -31,6 +31,7 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 from qalam.llm.common import read_documents
 
 CHUNK = 1 << 14
+CHUNKS_IN_A_TASK = 16
 CHARS_AT_ONCE = 1 << 20
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
@@ -302,7 +303,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
 
     ``position_col`` names a column of whole numbers to pass on as the last one.
     A null or empty text has no pieces.  Rows that repeat an id are encoded
-    each.  Results leave a task about a million characters at a time, so its
+    each.  Texts of fewer than CHUNKS_IN_A_TASK chunks are encoded where they are
+    read; only longer ones are worth sending their chunks to other tasks.  Results leave a task about a million characters at a time, so its
     memory does not grow with a batch.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -324,9 +326,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
                        *[F.col(position_col).cast("long").alias(c) for c in passed_on])
     result = f"id {rows.schema['id'].dataType.simpleString()}, n_pieces int, pieces array<int>, exact boolean"
     result += "".join(f", {c} long" for c in passed_on)
-    several = F.length("text") >= chunk
-    short = rows.where(~several).mapInPandas(whole, result)
-    long = rows.where(several).withColumn("key", F.md5(F.concat_ws(" ", F.col("id").cast("string"), "text")))
+    giant = F.length("text") >= CHUNKS_IN_A_TASK * chunk
+    short = rows.where(~giant).mapInPandas(whole, result)
+    long = rows.where(giant).withColumn("key", F.md5(F.concat_ws(" ", F.col("id").cast("string"), "text")))
     found = _encode_long(long, shared, chunk).withColumn("digest", F.md5(decoded("pieces")))
     named = long.select("id", "key", F.md5("text").alias("was"), *passed_on).join(found, "key") \
         .select("id", F.size("pieces").alias("n_pieces"), "pieces", (F.col("digest") == F.col("was")).alias("exact"), *passed_on)

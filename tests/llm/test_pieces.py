@@ -71,6 +71,17 @@ def test_rows_of_all_lengths(spark, vocabulary):
     assert whole[0].n_pieces == whole[5].n_pieces == 0
 
 
+def test_only_giant_texts_are_dealt_out_in_chunks(spark, vocabulary, monkeypatch):
+    texts = ["word " * 10, "aé the " * 100, "international " * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dealt, encode_long = [], pieces._encode_long
+    monkeypatch.setattr(pieces, "_encode_long", lambda rows, *args: dealt.append(rows) or encode_long(rows, *args))
+    found = {r.doc_id: r.pieces for r in pieces.encode(docs, vocabulary, chunk=64).collect()}
+    assert [r.text for r in dealt[0].collect()] == texts[2:]
+    for chunk in (4, 1 << 14):
+        assert {r.doc_id: r.pieces for r in pieces.encode(docs, vocabulary, chunk=chunk).collect()} == found
+
+
 def test_matrices_combine_associatively():
     a, b, c = np.random.default_rng(1).integers(-99, 0, size=(3, 5, 5))
     assert (pieces.combine(pieces.combine(a, b), c) == pieces.combine(a, pieces.combine(b, c))).all()
