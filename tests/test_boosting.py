@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -53,3 +54,16 @@ def test_detector_of_a_large_table_is_saved_and_scores_alike(spark, sf001, monke
     rows = mj.save_detector(spark, sf001).collect()
     assert isinstance(ws.fitted("GBT")[0], bo.BoostedTreesModel)
     assert rows and all(r.score_saved == r.score_loaded for r in rows)
+
+
+def test_only_features_that_split_a_node_are_looked_at(monkeypatch):
+    bins = bo.Bins({f: np.array([0.5]) for f in range(4)}, 4)
+    rows = pa.record_batch({"label": pa.array([0, 1]), "indices": pa.array([[0, 1, 3], [2, 3]], pa.list_(pa.int32())), "values": pa.array([[1.0, 1.0, 0.2], [1.0, 1.0]])})
+    root = (3, int(bins.first[3]), 1, 0.0, 0.0, 2)
+    leaf = (-1, 0.0, 0, 0.0, 0.0, 1)
+    seen, walk = [], bo.walk
+    monkeypatch.setattr(bo, "walk", lambda trees, rows, features, *rest: seen.extend(features) or walk(trees, rows, features, *rest))
+    sums = list(bo.level_sums(bins, [], [root, leaf, leaf], [1, 2], 0.1)(bo.pack(bins)(iter([rows]))))
+    assert set(seen) == {3}
+    counts = {n: sum(np.frombuffer(s["counts"][0].as_buffer(), np.int64).sum() for s in sums if s["node"][0].as_py() == n) for n in (1, 2)}
+    assert counts == {1: 3, 2: 2}
