@@ -110,3 +110,11 @@ def test_feature_idf_is_fitted_on_training_rows_only(spark, sf001):
         assert r.features.size == hx.NUM_BUCKETS + 2
         assert r.features[0] == r.f1_total_chars
         assert r.features[1] == pytest.approx(r.f24_unique_punct_ratio)
+
+
+def test_normalizing_takes_one_pass_and_gives_what_its_steps_give(spark):
+    texts = [(f"كتا{chr(i)}ب {chr(i)} ة",) for i in (*range(1, 0x3100), 0xFEFF, 0x1F600)]
+    steps = tx.collapse_whitespace(tx.filter_script(tx.fold_letters(tx.strip_diacritics("text"))))
+    assert str(tx.normalize_arabic("text")).count("regexp_replace") == 1
+    found = spark.createDataFrame([*texts, (None,), ("",), ("  ",)], "text string").select(steps.alias("steps"), tx.normalize_arabic("text").alias("once"))
+    assert found.where("not steps <=> once").count() == 0
