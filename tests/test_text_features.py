@@ -6,10 +6,12 @@ import math
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import HashingTF, IDF
 
 from qalam.functions import hashing as hx
+from qalam.functions import isri
 from qalam.functions import text as tx
 from qalam.functions.isri import isri_stem, stem_words
 from qalam.operators import corpus as co
@@ -118,3 +120,11 @@ def test_normalizing_takes_one_pass_and_gives_what_its_steps_give(spark):
     assert str(tx.normalize_arabic("text")).count("regexp_replace") == 1
     found = spark.createDataFrame([*texts, (None,), ("",), ("  ",)], "text string").select(steps.alias("steps"), tx.normalize_arabic("text").alias("once"))
     assert found.where("not steps <=> once").count() == 0
+
+
+def test_a_repeated_word_is_stemmed_once_per_batch(monkeypatch):
+    stemmed = []
+    monkeypatch.setattr(isri, "isri_stem", lambda word: stemmed.append(word) or word[:2])
+    texts = pa.array(["كتاب  قلم كتاب", None, "", "قلم"])
+    assert isri._stem_text_udf.func(texts).to_pylist() == ["كت  قل كت", None, "", "قل"]
+    assert sorted(stemmed) == sorted(["كتاب", "", "قلم"])
